@@ -1,0 +1,40 @@
+"""SQL three-valued ``x IN (set)`` per period, as equi-joins.
+
+``NOT IN`` over a subquery is null-aware: one NULL in the set makes ``x NOT IN set`` unknown for
+every ``x`` that does not match, and a NULL ``x`` is unknown against any non-empty set. Spark's
+``left_anti`` join keeps rows that ``NOT IN`` drops, and a null-aware anti join only exists for a
+single key, while every set here is scoped by ``period``. So membership is computed from two
+pieces: a marker from a left join to the distinct non-null members on ``(scope, value)``, and a
+small per-scope summary (the set is non-empty, the set holds a NULL). :func:`in_set` combines them
+into the exact SQL truth value, so ordinary ``~``, ``&`` and ``|`` then reproduce SQL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def membership_summary(members: DataFrame, value: str, prefix: str, scope: Sequence[str] = ("period",)) -> DataFrame:
+    """Per scope: ``<prefix>_nonempty`` (always true) and ``<prefix>_has_null``."""
+    return members.groupBy(*scope).agg(
+        F.lit(True).alias(f"{prefix}_nonempty"),
+        F.max(F.col(value).isNull()).alias(f"{prefix}_has_null"),
+    )
+
+
+def in_set(matched: Column, value: Column, nonempty: Column, has_null: Column) -> Column:
+    """The SQL truth value of ``value IN set``.
+
+    ``matched`` is true when a non-null member equals ``value``; ``nonempty`` and ``has_null``
+    describe the set (NULL is read as false, i.e. an empty set). TRUE on a match, FALSE for an empty
+    set, NULL if ``value`` is NULL or the set holds a NULL, otherwise FALSE.
+    """
+    return (
+        F.when(F.coalesce(matched, F.lit(False)), F.lit(True))
+        .when(~F.coalesce(nonempty, F.lit(False)), F.lit(False))
+        .when(value.isNull() | F.coalesce(has_null, F.lit(False)), F.lit(None).cast("boolean"))
+        .otherwise(F.lit(False))
+    )
