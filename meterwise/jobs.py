@@ -21,6 +21,7 @@ from meterwise.plans import exports, reports
 from meterwise.schemas import TABLES
 from meterwise.session import run_dir
 from meterwise.sources import load_tables, read_table, stage_snapshot
+from meterwise.sources.warehouse import parquet_path
 
 #: Default windows (start, end) by kind of query.
 WINDOWS = {
@@ -215,6 +216,11 @@ def fact_restatements(spark: SparkSession, location: str) -> DataFrame:
     return ad_spend.fact_restatements(read_table(spark, location, "campaign_fact"))
 
 
+def billing_entity_ad_daily(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
+    """The daily billing-entity ad report, without writing files."""
+    return reports.billing_entity_ad_daily(_load(spark, location, AD_TABLES), *_window("ad_days", start, end), currency)
+
+
 def billing_entity_ad_monthly(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
     return reports.billing_entity_ad_monthly(_load(spark, location, AD_TABLES), *_window("ad_months", start, end), currency)
 
@@ -367,3 +373,31 @@ def sql_params(name: str) -> dict[str, str]:
         before = dt.date(first.year - 1, 12, 1) if first.month == 1 else dt.date(first.year, first.month - 1, 1)
         params.update(start=before.isoformat(), report_start=start)
     return params
+
+
+# -- streams ----------------------------------------------------------------------------------------
+def _table_path(location: str, name: str) -> str:
+    return parquet_path(location, name)
+
+
+def billing_entity_ad_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None, output: str | None = None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
+    """Stream ``campaign_fact`` from ``location``; other tables are read statically."""
+    from meterwise.streaming.billing import billing_entity_ad_stream as run
+    home = state or run_dir(spark, "streams/billing_entity_ad")
+    tables = _load(spark, location, [n for n in AD_TABLES if n != "campaign_fact"])
+    return run(spark, _table_path(location, "campaign_fact"), tables, *_window("ad_days", start, end), home, output or f"{home}/exports", currency)
+
+
+def asin_count_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None) -> DataFrame:
+    """Stream ``segment_version`` from ``location``; segments and organizations are static."""
+    from meterwise.streaming.usage import asin_count_stream as run
+    home = state or run_dir(spark, "streams/asin_count")
+    t = _load(spark, location, ("segment", "organization"))
+    return run(spark, _table_path(location, "segment_version"), t["segment"], t["organization"], *_window("months", start, end), home)
+
+
+def automation_counts_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None) -> DataFrame:
+    """Stream ``org_resource`` from ``location`` into running automation counts."""
+    from meterwise.streaming.resources import automation_counts_stream as run
+    home = state or run_dir(spark, "streams/automation_counts")
+    return run(spark, _table_path(location, "org_resource"), *_resource_window(start, end), home)

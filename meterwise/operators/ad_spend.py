@@ -226,8 +226,14 @@ def billing_entity_ad_daily(organization: DataFrame, account_integration: DataFr
     campaigns: rows whose campaigns have no facts are never built, since they cannot pass the
     filter.
     """
+    facts_usd = campaign_facts_usd(campaign_fact, currency_conversion, start, end, currency)
+    return billing_rows_from_facts(organization, account_integration, account_integration_profiles, ad_entity, calendar, facts_usd, start, end)
+
+
+def billing_rows_from_facts(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, calendar: DataFrame, facts_usd: DataFrame, start, end) -> DataFrame:
+    """The daily billing rows from converted per-campaign sums (:func:`campaign_facts_usd`)."""
     reach = entity_campaigns(organization, account_integration, account_integration_profiles, ad_entity)
-    sums = _entity_day_sums(reach, campaign_facts_usd(campaign_fact, currency_conversion, start, end, currency))
+    sums = _entity_day_sums(reach, facts_usd.where(F.col("report_date").between(date_lit(start), date_lit(end))))
     days = F.broadcast(calendar_days(calendar, start, end).withColumnRenamed("day", "report_date_day"))
     active = active_entity_days(sums.join(days, "report_date_day", "left_semi"))
     return active.join(entity_attributes(organization), "billing_entity_id", "inner").select(

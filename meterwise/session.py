@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output: ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder when one was set programmatically. Raises when
-    neither is set, since a machine-local folder is not visible to other executors.
+    Falls back to the context's checkpoint folder when one was set programmatically, and for a
+    local-mode session to a fresh folder of this machine. Otherwise raises when neither is set,
+    since a machine-local folder is not visible to other executors.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -37,6 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
             configured = None
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs every task in this one process, so a folder of this
+        # machine is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterwise-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return configured.rstrip("/")

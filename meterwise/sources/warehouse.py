@@ -69,7 +69,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*columns)
 
 
-def _parquet_path(location: str, name: str) -> str:
+def parquet_path(location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``: ``<name>.parquet`` if present, else ``<name>``."""
     single = f"{location.rstrip('/')}/{name}.parquet"
     if "://" in location or os.path.exists(single):
         return single
@@ -79,7 +80,7 @@ def _parquet_path(location: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table under ``location`` and conform it to its declared schema."""
     declared = schema if schema is not None else TABLES[name]
-    raw = spark.read.parquet(_parquet_path(location, name))
+    raw = spark.read.parquet(parquet_path(location, name))
     return conform(raw, declared, name)
 
 
