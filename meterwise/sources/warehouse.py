@@ -104,7 +104,11 @@ def read_jdbc_table(
     tables with :func:`meterwise.sources.stage_snapshot` before reporting from a live database.
     """
     declared = schema if schema is not None else TABLES[name]
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable or name)
+    # Warehouse timestamps carry no zone: read them as TIMESTAMP_NTZ, never shifted.
+    reader = (
+        spark.read.format("jdbc").option("url", url).option("dbtable", dbtable or name)
+        .option("preferTimestampNTZ", "true")
+    )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
