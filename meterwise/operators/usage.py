@@ -34,11 +34,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.membership import in_set, membership_summary
+from meterwise.functions.membership import in_set
 from meterwise.functions.periods import Periods, ts_lit
+from meterwise.sources.warehouse import spread
 
 PERIOD = ("period",)
 TENANT = ("period", "organization_id")
@@ -66,10 +68,10 @@ def live_versions(segment_version: DataFrame, segment: DataFrame, periods: Perio
     Source rows are first restricted by literal bounds of the whole range (pushed into the scan),
     then each row generates only the periods it can overlap.
     """
-    versions = segment_version.where(
+    versions = spread(segment_version.where(
         (F.col("created_at") <= ts_lit(periods.last_hi))
         & (F.col("inactive_at").isNull() | (F.col("inactive_at") > ts_lit(periods.first_lo)))
-    )
+    ))
     v = product_versions(versions, segment)
     exploded = v.withColumn("period", F.explode(periods.covering(F.col("created_at"), F.col("inactive_at"))))
     live = exploded.where(
@@ -109,31 +111,65 @@ def migration_baseline_versions(live: DataFrame, scope: Sequence[str] = PERIOD)
     return first_rows.select(*scope, "version_id").distinct()
 
 
-def _summary(members: DataFrame, value: str, prefix: str, scope: Sequence[str]) -> DataFrame:
-    summary = membership_summary(members, value, prefix, scope)
-    # Scoped by period alone, a summary has one row per period, which the range bounds.
-    return F.broadcast(summary) if tuple(scope) == PERIOD else summary
+class SetFlags:
+    """Per-scope facts about exclusion sets: whether each is non-empty and whether it holds a NULL.
 
+    Scoped by period alone there is at most one fact per set and period, a bound the date range
+    sets, so the facts are computed in one small aggregate, brought to the driver and applied as
+    literal period lists. Scoped by tenant they grow with the data and are joined instead.
+    """
 
-def _with_baseline_flag(live: DataFrame, baseline: DataFrame, scope: Sequence[str] = PERIOD) -> DataFrame:
+    def __init__(self, sets: dict[str, tuple[DataFrame, str]], scope: Sequence[str]):
+        self.scope = tuple(scope)
+        self.names = list(sets)
+        stacked = None
+        for name, (df, value) in sets.items():
+            part = df.select(*self.scope, F.lit(name).alias("_set"), F.col(value).isNull().alias("_null"))
+            stacked = part if stacked is None else stacked.unionByName(part)
+        facts = stacked.groupBy(*self.scope, "_set").agg(F.max("_null").alias("_has_null"))
+        if self.scope == PERIOD:
+            self.frame = None
+            self.nonempty: dict[str, list] = {n: [] for n in self.names}
+            self.with_null: dict[str, list] = {n: [] for n in self.names}
+            for row in facts.collect():
+                self.nonempty[row["_set"]].append(row["period"])
+                if row["_has_null"]:
+                    self.with_null[row["_set"]].append(row["period"])
+        else:
+            self.frame = facts.groupBy(*self.scope).agg(
+                *[F.max(F.col("_set") == F.lit(n)).alias(f"_{n}_nonempty") for n in self.names],
+                *[F.max((F.col("_set") == F.lit(n)) & F.col("_has_null")).alias(f"_{n}_has_null") for n in self.names],
+            )
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Add ``_<set>_nonempty`` and ``_<set>_has_null`` for the row's scope."""
+        if self.frame is not None:
+            return df.join(self.frame, list(self.scope), "left")
+        period = F.col("period")
+        for n in self.names:
+            df = df.withColumn(f"_{n}_nonempty", period.isin(self.nonempty[n])).withColumn(f"_{n}_has_null", period.isin(self.with_null[n]))
+        return df
+
+
+def _with_baseline_flag(live: DataFrame, baseline: DataFrame, flags: SetFlags, scope: Sequence[str] = PERIOD) -> DataFrame:
     """Add ``in_baseline``: the SQL value of ``version_id IN Baseline`` for the row's scope."""
     keys = list(scope)
-    marks = baseline.where(F.col("version_id").isNotNull()).distinct().withColumn("_b_match", F.lit(True))
-    summary = _summary(baseline, "version_id", "_b", scope)
-    flagged = live.join(marks, keys + ["version_id"], "left").join(summary, keys, "left")
+    marks = baseline.where(F.col("version_id").isNotNull()).withColumn("_b_match", F.lit(True))
+    flagged = flags.attach(live.join(marks, keys + ["version_id"], "left"))
     return flagged.withColumn(
         "in_baseline",
         in_set(F.col("_b_match"), F.col("version_id"), F.col("_b_nonempty"), F.col("_b_has_null")),
     ).drop("_b_match", "_b_nonempty", "_b_has_null")
 
 
-def paused_versions(live: DataFrame, baseline: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD) -> DataFrame:
+def paused_versions(live: DataFrame, baseline: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD, flags: SetFlags | None = None) -> DataFrame:
     """Paused: live rows paused before the window and valid after it, not in the baseline."""
     candidates = live.where(
         (F.col("paused_at") < periods.lo("period"))
         & (F.col("inactive_at").isNull() | (F.col("inactive_at") > periods.hi("period")))
     )
-    flagged = _with_baseline_flag(candidates, baseline, scope)
+    flags = flags or SetFlags({"b": (baseline, "version_id")}, scope)
+    flagged = _with_baseline_flag(candidates, baseline, flags, scope)
     return flagged.where(~F.col("in_baseline")).drop("in_baseline")
 
 
@@ -159,7 +195,7 @@ def billable_flags(
 
     Adds ``in_gone``, ``in_paused_products``, ``in_paused_segments``, ``in_baseline`` and
     ``billable`` (``C``; NULL means unknown, which drops the row). Gone and paused products share
-    one join on ``(period, product_id)``.
+    one join on ``(period, product_id)``; each set is distinct already.
     """
     keys = list(scope)
     product_marks = (
@@ -168,24 +204,16 @@ def billable_flags(
         .groupBy(*keys, "product_id")
         .agg(F.max("_g").alias("_g_match"), F.max("_pp").alias("_pp_match"))
     )
-    segment_marks = (
-        paused_segment_set.where(F.col("segment_id").isNotNull()).select(*keys, "segment_id").distinct()
-        .withColumn("_ps_match", F.lit(True))
-    )
-    summary = (
-        membership_summary(gone, "product_id", "_g", scope)
-        .join(membership_summary(paused_product_set, "product_id", "_pp", scope), keys, "full")
-        .join(membership_summary(paused_segment_set, "segment_id", "_ps", scope), keys, "full")
-    )
-    if tuple(scope) == PERIOD:
-        # One row per period, which the range bounds.
-        summary = F.broadcast(summary)
+    segment_marks = paused_segment_set.where(F.col("segment_id").isNotNull()).withColumn("_ps_match", F.lit(True))
+    flags = SetFlags({
+        "g": (gone, "product_id"), "pp": (paused_product_set, "product_id"),
+        "ps": (paused_segment_set, "segment_id"), "b": (baseline, "version_id"),
+    }, scope)
     flagged = (
         live.join(product_marks, keys + ["product_id"], "left")
         .join(segment_marks, keys + ["segment_id"], "left")
-        .join(summary, keys, "left")
     )
-    flagged = _with_baseline_flag(flagged, baseline, scope)
+    flagged = _with_baseline_flag(flagged, baseline, flags, scope)
     flagged = (
         flagged.withColumn("in_gone", in_set(F.col("_g_match"), F.col("product_id"), F.col("_g_nonempty"), F.col("_g_has_null")))
         .withColumn("in_paused_products", in_set(F.col("_pp_match"), F.col("product_id"), F.col("_pp_nonempty"), F.col("_pp_has_null")))
@@ -199,22 +227,55 @@ def billable_flags(
     return flagged.drop(*helpers)
 
 
+_PERSISTED: list[DataFrame] = []
+
+
+def release_persisted() -> None:
+    """Unpersist every usage intermediate persisted so far in this process.
+
+    Jobs call this once their results are stored, so a long-lived session does not accumulate
+    cached history.
+    """
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+
+
 class UsageSets:
     """The per-period sets of the usage rule, built once and shared by every usage query.
 
     ``scope`` is ``("period",)`` for the billing rule, where sets cross tenants, or
     ``("period", "organization_id")`` for one tenant's own sets.
+
+    Live rows and each exclusion set feed several joins. They are persisted (memory, spilling to
+    disk) when first computed, so the history is scanned and exploded once per job instead of once
+    per consumer; a lost executor's blocks are recomputed from lineage. Call :meth:`release` once
+    the results are stored.
     """
 
-    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD):
+    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD, persist: bool = True):
         self.periods = periods
         self.scope = tuple(scope)
-        self.live = live_versions(segment_version, segment, periods)
-        self.gone = deactivated_products(segment_version, segment, periods, self.scope)
-        self.baseline = migration_baseline_versions(self.live, self.scope)
-        paused = paused_versions(self.live, self.baseline, periods, self.scope)
-        self.paused_products = paused.select(*self.scope, "product_id").distinct()
-        self.paused_segments = paused.select(*self.scope, "segment_id").distinct()
+        self._held: list[DataFrame] = []
+        keep = self._keep if persist else (lambda df: df)
+        self.live = keep(live_versions(segment_version, segment, periods))
+        self.gone = keep(deactivated_products(segment_version, segment, periods, self.scope))
+        self.baseline = keep(migration_baseline_versions(self.live, self.scope))
+        paused = paused_versions(self.live, self.baseline, periods, self.scope).select(*self.scope, "product_id", "segment_id")
+        paused = keep(paused)
+        self.paused_products = keep(paused.select(*self.scope, "product_id").distinct())
+        self.paused_segments = keep(paused.select(*self.scope, "segment_id").distinct())
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(held)
+        _PERSISTED.append(held)
+        return held
+
+    def release(self) -> None:
+        """Drop the persisted intermediates."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     def flags(self) -> DataFrame:
         return billable_flags(self.live, self.gone, self.paused_products, self.paused_segments, self.baseline, self.scope)

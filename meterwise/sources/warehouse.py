@@ -121,6 +121,19 @@ def read_jdbc_table(
     return conform(reader.load(), declared, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has cores (e.g. one large row group).
+
+    A table stored as many files is returned unchanged, so this adds no shuffle at scale; a
+    one-split table would otherwise put all of its rows, and everything generated from them,
+    in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_tables(spark: SparkSession, location: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Read the named tables (all twelve by default) from one Parquet location."""
     return {name: read_table(spark, location, name) for name in (names or TABLES)}

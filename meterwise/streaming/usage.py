@@ -59,6 +59,7 @@ def asin_count_stream(
         history = read_batches(session, f"{state}/history", SEGMENT_VERSION).drop("batch_id")
         counts = usage.asin_count_by_month(history, segment, organization, months[0], months[-1]).where(F.col("month").isin(months))
         counts.write.mode("overwrite").parquet(batch_path(f"{state}/counts", batch_id))
+        usage.release_persisted()
         session.createDataFrame([(m,) for m in months], COVER_SCHEMA).write.mode("overwrite").parquet(batch_path(f"{state}/covers", batch_id))
 
     stream = file_stream(spark, versions_path, SEGMENT_VERSION, "segment_version", max_files_per_trigger)
