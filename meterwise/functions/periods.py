@@ -160,6 +160,15 @@ class Periods:
         )
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    Counting costs one small job; use it for sides whose size the parameters bound in practice
+    but the data does not guarantee.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def day_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Every day from ``start`` to ``end`` inclusive as column ``day``; no rows if start > end."""
     first, last = as_date(start), as_date(end)

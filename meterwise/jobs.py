@@ -358,7 +358,7 @@ def sql_params(name: str) -> dict[str, str]:
         "billing_entity_ad_monthly": "ad_months",
         "billing_entity_monthly_summary": "ad_months",
     }
-    ad = {"entity_campaign_days", "campaign_facts_usd", "entity_day_rollup", "unattributed_campaign_spend",
+    ad = {"billing_entity_ad_daily", "entity_campaign_days", "campaign_facts_usd", "entity_day_rollup", "unattributed_campaign_spend",
           "facts_without_rate", "calendar_missing_days", "billing_entity_ad_daily_export",
           "billing_entity_ad_late_refresh", "billing_entity_ad_stream"}
     resource = {"integration_counts", "ad_account_counts", "automation_counts", "seller_vendor_counts",

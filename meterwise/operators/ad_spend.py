@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.periods import as_date, date_lit, day_spine
+from meterwise.functions.periods import as_date, bounded_broadcast, date_lit, day_spine
 
 #: Currency every bill is converted into unless told otherwise.
 DEFAULT_CURRENCY = "USD"
@@ -120,7 +120,7 @@ def entity_attributes(organization: DataFrame) -> DataFrame:
 
 def calendar_days(calendar: DataFrame, start, end) -> DataFrame:
     """Dates of ``[start, end]`` present in ``calendar`` (its date is unique, so at most one row per day)."""
-    return calendar.where(F.col("date").between(date_lit(start), date_lit(end))).select(F.col("date").alias("day")).distinct()
+    return calendar.where(F.col("date").between(date_lit(start), date_lit(end))).select(F.col("date").alias("day"))
 
 
 def calendar_missing_days(spark, calendar: DataFrame, start, end) -> DataFrame:
@@ -164,12 +164,21 @@ def _facts_in(campaign_fact: DataFrame, start, end) -> DataFrame:
     return campaign_fact.where(F.col("report_date").between(date_lit(start), date_lit(end)))
 
 
+#: Most rate rows broadcast to every task: a decade of days in 250 currencies, listed twice.
+MAX_BROADCAST_RATES = 2_000_000
+
+
+def rates_for_join(currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """The range's rates, broadcast after checking their count (shuffle-joined beyond the limit)."""
+    return bounded_broadcast(rates_into(currency_conversion, start, end, currency), MAX_BROADCAST_RATES)
+
+
 def converted_fact_rows(campaign_fact: DataFrame, currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Fact rows of the range paired with each of their day's rates (a fact without a rate drops).
 
-    Rates are broadcast: a range of days times the currencies bounds them.
+    The fact side, the largest table, is never shuffled for this join when the rates broadcast.
     """
-    rates = F.broadcast(rates_into(currency_conversion, start, end, currency))
+    rates = rates_for_join(currency_conversion, start, end, currency)
     return _facts_in(campaign_fact, start, end).join(rates, ["report_date", "currency_code_id"], "inner").select(
         "report_date", "campaign_id",
         (F.col("combined_attributed_sales_14_day") * F.col("rate")).alias("sales_converted"),
@@ -252,7 +261,7 @@ def unattributed_campaign_spend(organization: DataFrame, account_integration: Da
     counts = orphan.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("campaign_id").alias("campaigns")
     )
-    rates = F.broadcast(rates_into(currency_conversion, start, end, currency))
+    rates = rates_for_join(currency_conversion, start, end, currency)
     sums = orphan.join(rates, ["report_date", "currency_code_id"], "inner").groupBy("report_date").agg(
         F.sum(F.col("combined_attributed_sales_14_day") * F.col("rate")).alias(SALES),
         F.sum(F.col("cost") * F.col("rate")).alias(COST),
@@ -262,7 +271,7 @@ def unattributed_campaign_spend(organization: DataFrame, account_integration: Da
 
 def facts_without_rate(campaign_fact: DataFrame, currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Fact rows the billing report drops because their day and currency have no rate."""
-    keys = F.broadcast(rates_into(currency_conversion, start, end, currency).select("report_date", "currency_code_id").distinct())
+    keys = bounded_broadcast(rates_into(currency_conversion, start, end, currency).select("report_date", "currency_code_id").distinct(), MAX_BROADCAST_RATES)
     missing = _facts_in(campaign_fact, start, end).join(keys, ["report_date", "currency_code_id"], "left_anti")
     return missing.groupBy("report_date", "currency_code_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),

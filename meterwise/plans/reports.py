@@ -206,14 +206,17 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     org_keyed = resources.member_counts(t["organization_members"]).join(
         resources.dsp_counts(t["account_integration"], t["account_integration_profiles"], t["ad_entity"]), "organization_id", "full"
     )
-    entity = ad_spend.billing_entity_resolve(org).drop("billing_entity_id")
-    attrs = org.select(
+    entity = ad_spend.billing_entity_resolve(org)
+    attrs = org.where(F.col("created_date").isNotNull() & (F.col("created_date") <= date_lit(last))).select(
         F.col("id").alias("organization_id"), F.col("name").alias("organization_name"),
         F.col("locked").alias("organization_locked"), F.col("enabled").alias("organization_enabled"),
-        "sov_keyword_cap", "asin_cap", "ad_account_cap", "dashboard_cap", "user_cap",
+        "sov_keyword_cap", "asin_cap", "ad_account_cap", "dashboard_cap", "user_cap", "created_date",
     )
-    base = resources.orgs_as_of(org, first, last).join(attrs, "organization_id", "inner").join(entity, "organization_id", "inner")
-    report = base.join(folded, ["day", "organization_id"], "left").join(org_keyed, "organization_id", "left")
+    # Everything keyed by organization alone is joined before the rows fan out to days.
+    per_org = attrs.join(entity, "organization_id", "inner").join(org_keyed, "organization_id", "left")
+    first_day = F.greatest(F.col("created_date"), date_lit(first))
+    days = F.when(first_day <= date_lit(last), F.sequence(first_day, date_lit(last), F.expr("INTERVAL 1 DAY")))
+    report = per_org.withColumn("day", F.explode(days)).join(folded, ["day", "organization_id"], "left")
     return report.withColumn("day", F.col("day").cast("timestamp_ntz")).select(*ORG_RESOURCE_COLUMNS)
 
 

@@ -61,12 +61,12 @@ def billing_entity_ad_stream(
     holds the static tables (organization, integrations, links, ad entities, rates, calendar).
     """
     first, last = as_date(start), as_date(end)
-    rates = ad_spend.rates_into(tables["currency_conversion"], first, last, currency)
+    rates = ad_spend.rates_for_join(tables["currency_conversion"], first, last, currency)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         facts = batch.where(F.col("report_date").between(date_lit(first), date_lit(last)))
         partial = (
-            facts.join(F.broadcast(rates), ["report_date", "currency_code_id"], "inner")
+            facts.join(rates, ["report_date", "currency_code_id"], "inner")
             .groupBy("report_date", "campaign_id")
             .agg(
                 F.sum(F.col("combined_attributed_sales_14_day") * F.col("rate")).cast(PARTIAL_SCHEMA[SALES].dataType).alias(SALES),
