@@ -1,0 +1,37 @@
+"""``in_set`` gives SQL's three-valued ``x IN (subquery)`` for every value and set shape."""
+
+from __future__ import annotations
+
+import itertools
+
+import duckdb
+from pyspark.sql import functions as F
+
+from meterwise.functions.membership import in_set, membership_summary
+
+VALUES = ["a", "b", None]
+MEMBERS = ["a", "c", None]
+SETS = [list(c) for n in range(len(MEMBERS) + 1) for c in itertools.combinations(MEMBERS, n)]
+
+
+def _sql_truth(value, members) -> bool | None:
+    con = duckdb.connect()
+    rows = ", ".join("(NULL)" if m is None else f"('{m}')" for m in members) or "(NULL)"
+    where = "" if members else " WHERE FALSE"
+    literal = "NULL" if value is None else f"'{value}'"
+    return con.execute(f"SELECT CAST({literal} AS VARCHAR) IN (SELECT m FROM (VALUES {rows}) t(m){where})").fetchone()[0]
+
+
+def test_every_value_against_every_set(spark):
+    cases = [(i, v, s) for i, (v, s) in enumerate(itertools.product(VALUES, SETS))]
+    probes = spark.createDataFrame([(i, v) for i, v, _ in cases], "period int, value string")
+    members = spark.createDataFrame([(i, m) for i, _, s in cases for m in s], "period int, value string")
+    marks = members.where(F.col("value").isNotNull()).distinct().withColumn("_match", F.lit(True))
+    summary = membership_summary(members, "value", "_s")
+    got = (
+        probes.join(marks, ["period", "value"], "left").join(summary, "period", "left")
+        .select("period", in_set(F.col("_match"), F.col("value"), F.col("_s_nonempty"), F.col("_s_has_null")).alias("truth"))
+    )
+    truth = {r.period: r.truth for r in got.collect()}
+    for i, value, members_ in cases:
+        assert truth[i] == _sql_truth(value, members_), (value, members_)
