@@ -252,12 +252,14 @@ class UsageSets:
     the results are stored.
     """
 
-    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD, persist: bool = True):
+    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD,
+                 persist: bool = True, live: DataFrame | None = None):
         self.periods = periods
         self.scope = tuple(scope)
         self._held: list[DataFrame] = []
         keep = self._keep if persist else (lambda df: df)
-        self.live = keep(live_versions(segment_version, segment, periods))
+        # Live rows do not depend on the scope, so sets of another scope may share them.
+        self.live = live if live is not None else keep(live_versions(segment_version, segment, periods))
         self.gone = keep(deactivated_products(segment_version, segment, periods, self.scope))
         self.baseline = keep(migration_baseline_versions(self.live, self.scope))
         paused = paused_versions(self.live, self.baseline, periods, self.scope).select(*self.scope, "product_id", "segment_id")
@@ -416,16 +418,22 @@ def cross_tenant_exclusions(segment_version: DataFrame, segment: DataFrame, orga
 
     A (month, organization, product) is listed when the organization's own versions alone would
     bill the product (the rule applied to sets built from its own segments only) but the shared
-    rule does not.
+    rule does not. Both rules read the same live rows.
     """
     periods = Periods.months(start, end)
     owners = organization.select(F.col("id").alias("organization_id"))
-    own = UsageSets(segment_version, segment, periods, TENANT).flags()
+    shared_sets = UsageSets(segment_version, segment, periods)
+    own = UsageSets(segment_version, segment, periods, TENANT, live=shared_sets.live).flags()
     own_billable = (
         own.where(F.col("billable") & F.col("product_id").isNotNull())
         .join(owners, "organization_id", "left_semi")
         .select(F.col("period").alias("month"), "organization_id", "product_id")
         .distinct()
     )
-    shared = billable_products_by_month(segment_version, segment, organization, start, end)
+    shared = (
+        billable_versions_from(shared_sets, organization)
+        .where(F.col("product_id").isNotNull())
+        .select(F.col("period").alias("month"), "organization_id", "product_id")
+        .distinct()
+    )
     return own_billable.join(shared, ["month", "organization_id", "product_id"], "left_anti")
