@@ -17,6 +17,30 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Target size of one shuffle or scan partition.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized to the input: enough shuffle partitions that each holds about
+    :data:`PARTITION_BYTES` at the widest stage (adaptive execution coalesces the rest), file
+    splits of the same size, and skew splitting for partitions five times the median.
+
+    For 100 TB on 1000 executors of 8 cores this gives about 800,000 initial shuffle partitions,
+    coalesced at run time to the sizes actually produced.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * PARTITION_BYTES),
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RECOMMENDED_CONF` to a running session (all are runtime SQL settings)."""
     for key, value in RECOMMENDED_CONF.items():

@@ -9,7 +9,7 @@ no row may be dropped for lateness; the date range bounds the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,10 @@ COUNT_SCHEMA = T.StructType(
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """Each (day, organization)'s counts as last emitted."""
     rows = read_batches(spark, f"{state}/counts", COUNT_SCHEMA)
-    latest = Window.partitionBy("day", "organization_id").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).select(*COUNT_SCHEMA.names)
+    # The latest emission per group, as a partial aggregate rather than a per-group window.
+    values = F.struct(*[F.col(c) for c in COUNT_COLUMNS])
+    latest = rows.groupBy("day", "organization_id").agg(F.max_by(values, F.col("batch_id")).alias("_v"))
+    return latest.select("day", "organization_id", *[F.col(f"_v.{c}").alias(c) for c in COUNT_COLUMNS])
 
 
 def automation_counts_stream(

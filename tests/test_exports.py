@@ -47,3 +47,12 @@ def test_resource_export_has_forty_columns_in_order(spark, data_root, tmp_path):
     jobs.org_resource_daily_export(spark, str(data_root / "sf0.001"), "2024-12-01", "2024-12-02", output=str(tmp_path))
     first = (tmp_path / "daily_org_resource_report" / "daily_org_resource_report_2024-12-01.csv").read_bytes()
     assert first.split(b"\r\n")[0].decode().split(",") == list(reports.ORG_RESOURCE_COLUMNS)
+
+
+def test_rerun_of_a_range_gives_identical_files(spark, data_root, tmp_path):
+    location = str(data_root / "sf0.001")
+    jobs.asin_usage_daily_export(spark, location, "2024-05-30", "2024-06-02", output=str(tmp_path))
+    first = {p.name: p.read_bytes() for p in tmp_path.glob("results_*.csv")}
+    jobs.asin_usage_daily_export(spark, location, "2024-05-31", "2024-06-01", output=str(tmp_path))
+    assert {p.name: p.read_bytes() for p in tmp_path.glob("results_*.csv")} == first
+    assert len(first) == 4
