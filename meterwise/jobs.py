@@ -136,6 +136,10 @@ def product_tenant_counts(spark: SparkSession, location: str, start=None, end=No
     return usage.product_tenant_counts(*_usage(spark, location), *_window("months", start, end))
 
 
+def usage_by_segment_monthly(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
+    return usage.usage_by_segment_monthly(*_usage(spark, location), *_window("months", start, end))
+
+
 def asin_count_by_month_approx(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     return usage.asin_count_by_month_approx(*_usage(spark, location), *_window("months", start, end))
 

@@ -437,3 +437,16 @@ def cross_tenant_exclusions(segment_version: DataFrame, segment: DataFrame, orga
         .distinct()
     )
     return own_billable.join(shared, ["month", "organization_id", "product_id"], "left_anti")
+
+
+def usage_by_segment_monthly(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
+    """Billable distinct products per segment and month, behind each organization's monthly count.
+
+    A product billed through two segments of one organization counts in both here but once in
+    the organization's figure, so segment counts can sum to more than the organization's.
+    """
+    periods = Periods.months(start, end)
+    billable = billable_versions(segment_version, segment, organization, periods)
+    return billable.groupBy(F.col("period").alias("month"), "organization_id", "segment_id").agg(
+        F.count_distinct("product_id").alias("asin_count")
+    )
