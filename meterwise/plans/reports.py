@@ -37,16 +37,27 @@ def _monthly_counts(tables: Tables, start, end) -> DataFrame:
     return usage.asin_count_by_month(tables["segment_version"], tables["segment"], tables["organization"], start, end)
 
 
+def _month_days(month, first, last):
+    """The days of ``month`` (a first-of-month column) inside ``[first, last]``."""
+    low = F.greatest(month, date_lit(first))
+    high = F.least(F.last_day(month), date_lit(last))
+    return F.when(low <= high, F.sequence(low, high, F.expr("INTERVAL 1 DAY")))
+
+
 def asin_usage_daily(tables: Tables, start, end) -> DataFrame:
     """Per day and enabled, unlocked organization: caps, access flag, enabled segments, and the
     billable product count of the day's *month* (every day of a month repeats one value).
 
-    The month counts are computed once per month, not once per day.
+    The month counts are computed once per month, not once per day, and joined per organization
+    and month before the rows fan out to days, so the wide organization x day side is never
+    shuffled.
     """
     first, last = as_date(start), as_date(end)
-    rows = _usage_rows(tables).withColumn("day", F.explode(ad_spend.days_array(first, last)))
+    periods = Periods.months(first, last)
+    months = F.array(*[date_lit(m) for m in periods.starts()]) if first <= last else F.array().cast("array<date>")
+    rows = _usage_rows(tables).withColumn("month", F.explode(months))
     counts = _monthly_counts(tables, first, last).withColumnRenamed("organization_id", "org_id")
-    joined = rows.withColumn("month", F.trunc("day", "month")).join(counts, ["month", "org_id"], "left")
+    joined = rows.join(counts, ["month", "org_id"], "left").withColumn("day", F.explode(_month_days(F.col("month"), first, last)))
     return joined.withColumn("date", F.col("day").cast("timestamp_ntz")).select(*ASIN_USAGE_COLUMNS)
 
 
