@@ -130,3 +130,31 @@ def test_billable_rule_matches_a_set_model(spark, seed):
     got = {r.organization_id: r.asin_count for r in usage.asin_counts(usage.billable_versions(
         sv, frame(spark, "segment", segs), frame(spark, "organization", organizations()), Periods.months(month, month)), Periods.months(month, month)).collect()}
     assert got == _model(rows, seg, orgs, month, hi)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_instant_and_multi_period_rule_matches_the_set_model(spark, seed):
+    rnd = random.Random(seed)
+    days = [dt.datetime(2024, 3, d) for d in (9, 10, 11)]
+    instants = days + [dt.datetime(2024, 3, 10, 12), dt.datetime(2024, 3, 8, 23, 59, 59), dt.datetime(2024, 2, 1)]
+    segs = segments()
+    seg = {s["id"]: s for s in segs}
+    rows = []
+    for _ in range(70):
+        created = rnd.choice(instants)
+        rows.append(dict(
+            version_id=rnd.randint(1, 20), segment_id=rnd.choice(list(seg)),
+            product_id=rnd.choice(["A", "B", "C", "D", None] if rnd.random() < 0.08 else ["A", "B", "C", "D"]),
+            created_at=created, inactive_at=rnd.choice([None, None] + [t for t in instants if t >= created]),
+            paused_at=rnd.choice([None, None, dt.datetime(2024, 3, 9, 6), dt.datetime(2024, 3, 10)]),
+        ))
+    orgs = {o["id"] for o in organizations()}
+    periods = Periods.days("2024-03-09", "2024-03-11")
+    billable = usage.billable_versions(frame(spark, "segment_version", rows), frame(spark, "segment", segs),
+                                       frame(spark, "organization", organizations()), periods)
+    got = {(r.day, r.organization_id): r.asin_count for r in usage.asin_counts(billable, periods).collect()}
+    want = {}
+    for day in days:
+        for org, n in _model(rows, seg, orgs, day, day).items():
+            want[(day.date(), org)] = n
+    assert got == want
