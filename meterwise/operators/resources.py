@@ -196,3 +196,65 @@ def midnight_stamp_coverage(account_integration: DataFrame, account_integration_
             F.count_if(ts == F.to_date(ts).cast("timestamp_ntz")).alias("stamped_rows"),
         )
     )
+
+
+def org_resource_daily_metrics(org_resource: DataFrame, start, end) -> DataFrame:
+    """Every per-day organization resource count of the snapshot from one scan and one aggregate.
+
+    Equal to the seller, keyword, non-free keyword, rulebook, dashboard and automation counts
+    joined on (day, organization): a component with no rows for the group stays NULL, one with
+    rows counts 0 or more. Keyword subscriptions are dated by ``updated_date``, the other resources
+    by an exact midnight ``updated_at``.
+    """
+    first, last = as_date(start), as_date(end)
+    kind = F.col("resource_type")
+    ts = F.col("updated_at")
+    stamped_day = F.when(ts == F.to_date(ts).cast("timestamp_ntz"), F.to_date(ts))
+    rows = org_resource.where(
+        kind.isin("automation_task", "rulebook", "dashboard", "seller_central_integration", "sov_keyword_subscription")
+        & (
+            ts.between(ts_lit(first), ts_lit(last))
+            | F.col("updated_date").between(date_lit(first), date_lit(last))
+        )
+    ).withColumn(
+        "day", F.when(kind == F.lit("sov_keyword_subscription"), F.col("updated_date")).otherwise(stamped_day)
+    ).where(F.col("day").between(date_lit(first), date_lit(last)))
+
+    is_task = kind == F.lit("automation_task")
+    is_seller = (kind == F.lit("seller_central_integration")) & F.col("seller_central_account_id").isNotNull()
+    is_keyword = kind == F.lit("sov_keyword_subscription")
+    is_non_free = is_keyword & F.col("downstream_managed").eqNullSafe(False)
+    state = F.col("subscription_state")
+    enabled = F.col("enabled_int") == 1
+
+    def counted(name: str, condition: Column) -> Column:
+        return F.count_if(F.coalesce(condition, F.lit(False))).alias(name)
+
+    aggregated = rows.groupBy("day", "organization_id").agg(
+        counted("_tasks", is_task), counted("_sellers", is_seller), counted("_keywords", is_keyword),
+        counted("_non_free", is_non_free),
+        counted("_rulebooks", kind == F.lit("rulebook")), counted("_dashboards", kind == F.lit("dashboard")),
+        counted("enabled_automations", is_task & enabled),
+        *[counted(f"enabled_{c}_automations", is_task & enabled & (F.col("capability_id") == F.lit(c))) for c in CAPABILITIES],
+        counted("seller_central_accounts", is_seller & (F.col("integration_type") == F.lit("seller_central"))),
+        counted("vendor_central_accounts", is_seller & (F.col("integration_type") == F.lit("vendor_central"))),
+        F.count_distinct(F.when(is_seller, F.coalesce(F.col("country"), F.col("region")))).alias("spapi_marketplaces"),
+        counted("sov_keywords_enabled", is_keyword & (state == F.lit("enabled"))),
+        counted("sov_keywords_disabled", is_keyword & (state != F.lit("enabled"))),
+        counted("non_free_sov_keywords_enabled", is_non_free & (state == F.lit("enabled"))),
+        counted("non_free_sov_keywords_disabled", is_non_free & (state != F.lit("enabled"))),
+    )
+    present = {
+        "_tasks": ["enabled_automations", *[f"enabled_{c}_automations" for c in CAPABILITIES]],
+        "_sellers": ["seller_central_accounts", "vendor_central_accounts", "spapi_marketplaces"],
+        "_keywords": ["sov_keywords_enabled", "sov_keywords_disabled"],
+        "_non_free": ["non_free_sov_keywords_enabled", "non_free_sov_keywords_disabled"],
+    }
+    columns = [F.col("day"), F.col("organization_id")]
+    for guard, names in present.items():
+        columns += [F.when(F.col(guard) > 0, F.col(n)).alias(n) for n in names]
+    columns += [
+        F.when(F.col("_rulebooks") > 0, F.col("_rulebooks")).alias("rulebooks"),
+        F.when(F.col("_dashboards") > 0, F.col("_dashboards")).alias("dashboards"),
+    ]
+    return aggregated.select(*columns)

@@ -193,7 +193,8 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
 
     The day-keyed metrics (each at most one row per day and organization) are stacked into one
     frame and folded by a single aggregate, so the wide organization x day base is joined once for
-    them and once for the two organization-keyed metrics, instead of once per metric.
+    them, and the organization-keyed metrics join before the rows fan out to days. All counts over
+    the organization resource export come from one scan of it.
     """
     first, last = as_date(start), as_date(end)
     t = tables
@@ -201,12 +202,7 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     day_keyed = [
         resources.integration_counts(t["account_integration"], first, last),
         resources.ad_account_counts(t["account_integration"], t["account_integration_profiles"], t["ad_entity"], first, last),
-        resources.seller_vendor_counts(t["org_resource"], first, last),
-        resources.keyword_counts(t["org_resource"], first, last),
-        resources.non_free_keyword_counts(t["org_resource"], first, last),
-        resources.rulebook_counts(t["org_resource"], first, last),
-        resources.dashboard_counts(t["org_resource"], first, last),
-        resources.automation_counts(t["org_resource"], first, last),
+        resources.org_resource_daily_metrics(t["org_resource"], first, last),
         usage.asin_count_as_of(t["segment_version"], t["segment"], org, first, last).withColumnRenamed("asin_count", "asin_usage"),
     ]
     stacked = day_keyed[0]

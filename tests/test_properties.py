@@ -158,3 +158,18 @@ def test_instant_and_multi_period_rule_matches_the_set_model(spark, seed):
         for org, n in _model(rows, seg, orgs, day, day).items():
             want[(day.date(), org)] = n
     assert got == want
+
+
+def test_one_scan_resource_metrics_equal_the_separate_counts(spark, data_root):
+    from meterwise.operators import resources
+
+    org_resource = load_tables(spark, str(data_root / "odd"), ["org_resource"])["org_resource"]
+    start, end = "2024-11-01", "2024-12-31"
+    parts = [resources.seller_vendor_counts, resources.keyword_counts, resources.non_free_keyword_counts,
+             resources.rulebook_counts, resources.dashboard_counts, resources.automation_counts]
+    joined = None
+    for part in parts:
+        frame_ = part(org_resource, start, end)
+        joined = frame_ if joined is None else joined.join(frame_, ["day", "organization_id"], "full")
+    combined = resources.org_resource_daily_metrics(org_resource, start, end)
+    assert _same(combined.select(*joined.columns), joined)
