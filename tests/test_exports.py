@@ -56,3 +56,29 @@ def test_rerun_of_a_range_gives_identical_files(spark, data_root, tmp_path):
     jobs.asin_usage_daily_export(spark, location, "2024-05-31", "2024-06-01", output=str(tmp_path))
     assert {p.name: p.read_bytes() for p in tmp_path.glob("results_*.csv")} == first
     assert len(first) == 4
+
+
+def test_export_round_trips_dirty_names(spark, data_root, tmp_path):
+    import csv
+
+    location = str(data_root / "odd")
+    rows = jobs.asin_usage_daily_export(spark, location, "2024-03-01", "2024-03-02", output=str(tmp_path))
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r.date.date(), []).append(r)
+    for day in (dt.date(2024, 3, 1), dt.date(2024, 3, 2)):
+        with open(tmp_path / f"results_{day:%Y-%m-%d}.csv", newline="", encoding="utf-8") as handle:
+            parsed = list(csv.reader(handle))
+        assert parsed[0] == list(reports.ASIN_USAGE_COLUMNS)
+        want = sorted(expected[day], key=lambda r: (not r.has_access_to_segment, r.name is None, r.name or "", r.org_id))
+
+        def text(v):
+            if v is None:
+                return ""
+            if isinstance(v, bool):
+                return str(v)
+            if isinstance(v, dt.datetime):
+                return v.strftime("%Y-%m-%d %H:%M:%S")
+            return str(v)
+
+        assert parsed[1:] == [[text(v) for v in r] for r in want]
