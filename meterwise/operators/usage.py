@@ -151,25 +151,24 @@ class SetFlags:
         return df
 
 
-def _with_baseline_flag(live: DataFrame, baseline: DataFrame, flags: SetFlags, scope: Sequence[str] = PERIOD) -> DataFrame:
-    """Add ``in_baseline``: the SQL value of ``version_id IN Baseline`` for the row's scope."""
-    keys = list(scope)
-    marks = baseline.where(F.col("version_id").isNotNull()).withColumn("_b_match", F.lit(True))
-    flagged = flags.attach(live.join(marks, keys + ["version_id"], "left"))
-    return flagged.withColumn(
-        "in_baseline",
-        in_set(F.col("_b_match"), F.col("version_id"), F.col("_b_nonempty"), F.col("_b_has_null")),
-    ).drop("_b_match", "_b_nonempty", "_b_has_null")
+def _with_baseline_flag(live: DataFrame, baseline: DataFrame, scope: Sequence[str] = PERIOD) -> DataFrame:
+    """Add ``in_baseline``: whether the row's ``version_id`` is in the scope's baseline.
+
+    ``segment_version.version_id`` is never NULL, so neither the row's version nor any baseline
+    member is NULL, and SQL's ``version_id IN Baseline`` is a plain match.
+    """
+    marks = baseline.withColumn("_b_match", F.lit(True))
+    flagged = live.join(marks, list(scope) + ["version_id"], "left")
+    return flagged.withColumn("in_baseline", F.coalesce(F.col("_b_match"), F.lit(False))).drop("_b_match")
 
 
-def paused_versions(live: DataFrame, baseline: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD, flags: SetFlags | None = None) -> DataFrame:
+def paused_versions(live: DataFrame, baseline: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD) -> DataFrame:
     """Paused: live rows paused before the window and valid after it, not in the baseline."""
     candidates = live.where(
         (F.col("paused_at") < periods.lo("period"))
         & (F.col("inactive_at").isNull() | (F.col("inactive_at") > periods.hi("period")))
     )
-    flags = flags or SetFlags({"b": (baseline, "version_id")}, scope)
-    flagged = _with_baseline_flag(candidates, baseline, flags, scope)
+    flagged = _with_baseline_flag(candidates, baseline, scope)
     return flagged.where(~F.col("in_baseline")).drop("in_baseline")
 
 
@@ -195,7 +194,9 @@ def billable_flags(
 
     Adds ``in_gone``, ``in_paused_products``, ``in_paused_segments``, ``in_baseline`` and
     ``billable`` (``C``; NULL means unknown, which drops the row). Gone and paused products share
-    one join on ``(period, product_id)``; each set is distinct already.
+    one join on ``(period, product_id)``; each set is distinct already. Product ids may be NULL, so
+    their sets need the per-scope facts; segment and version ids never are, so membership in the
+    paused segments and the baseline is a plain match.
     """
     keys = list(scope)
     product_marks = (
@@ -204,20 +205,17 @@ def billable_flags(
         .groupBy(*keys, "product_id")
         .agg(F.max("_g").alias("_g_match"), F.max("_pp").alias("_pp_match"))
     )
-    segment_marks = paused_segment_set.where(F.col("segment_id").isNotNull()).withColumn("_ps_match", F.lit(True))
-    flags = SetFlags({
-        "g": (gone, "product_id"), "pp": (paused_product_set, "product_id"),
-        "ps": (paused_segment_set, "segment_id"), "b": (baseline, "version_id"),
-    }, scope)
-    flagged = (
+    segment_marks = paused_segment_set.withColumn("_ps_match", F.lit(True))
+    flags = SetFlags({"g": (gone, "product_id"), "pp": (paused_product_set, "product_id")}, scope)
+    flagged = flags.attach(
         live.join(product_marks, keys + ["product_id"], "left")
         .join(segment_marks, keys + ["segment_id"], "left")
     )
-    flagged = _with_baseline_flag(flagged, baseline, flags, scope)
+    flagged = _with_baseline_flag(flagged, baseline, scope)
     flagged = (
         flagged.withColumn("in_gone", in_set(F.col("_g_match"), F.col("product_id"), F.col("_g_nonempty"), F.col("_g_has_null")))
         .withColumn("in_paused_products", in_set(F.col("_pp_match"), F.col("product_id"), F.col("_pp_nonempty"), F.col("_pp_has_null")))
-        .withColumn("in_paused_segments", in_set(F.col("_ps_match"), F.col("segment_id"), F.col("_ps_nonempty"), F.col("_ps_has_null")))
+        .withColumn("in_paused_segments", F.coalesce(F.col("_ps_match"), F.lit(False)))
     )
     flagged = flagged.withColumn(
         "billable",
