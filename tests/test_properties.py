@@ -173,3 +173,50 @@ def test_one_scan_resource_metrics_equal_the_separate_counts(spark, data_root):
         joined = frame_ if joined is None else joined.join(frame_, ["day", "organization_id"], "full")
     combined = resources.org_resource_daily_metrics(org_resource, start, end)
     assert _same(combined.select(*joined.columns), joined)
+
+
+@pytest.mark.parametrize("seed", [6, 7, 8])
+def test_interval_daily_count_matches_the_set_model(spark, seed):
+    # Mostly products no exclusion reaches, so the interval count carries most rows; back-to-back
+    # and overlapping versions of one product, midnight edges, and a few touched or NULL products.
+    rnd = random.Random(seed)
+    days = [dt.datetime(2024, 3, d) for d in range(8, 14)]
+    instants = days + [dt.datetime(2024, 3, 10, 12), dt.datetime(2024, 3, 8, 23, 59, 59), dt.datetime(2024, 2, 1),
+                       dt.datetime(2024, 3, 13, 0, 0, 1), dt.datetime(2024, 4, 2)]
+    segs = segments()
+    seg = {s["id"]: s for s in segs}
+    rows = []
+    for _ in range(90):
+        created = rnd.choice(instants)
+        touched = rnd.random() < 0.15
+        rows.append(dict(
+            version_id=rnd.randint(1, 40), segment_id=rnd.choice(list(seg)),
+            product_id=rnd.choice(["P", "Q", None]) if touched else rnd.choice(["A", "B", "C", "D", "E", "F"]),
+            created_at=created, inactive_at=rnd.choice([None, None] + [t for t in instants if t > created]),
+            paused_at=rnd.choice([dt.datetime(2024, 3, 9, 6), dt.datetime(2024, 3, 11)]) if touched and rnd.random() < 0.5 else None,
+        ))
+    if seed == 8:
+        # A NULL product deactivated exactly at a midnight empties that day for everyone.
+        rows.append(dict(version_id=99, segment_id=11, product_id=None, created_at=dt.datetime(2024, 3, 1),
+                         inactive_at=dt.datetime(2024, 3, 12), paused_at=None))
+    orgs = {o["id"] for o in organizations()}
+    got = {(r.day, r.organization_id): r.asin_count for r in usage.asin_count_as_of(
+        frame(spark, "segment_version", rows), frame(spark, "segment", segs), frame(spark, "organization", organizations()),
+        "2024-03-08", "2024-03-13", interval_min_days=0).collect()}
+    usage.release_persisted()
+    want = {}
+    for day in days:
+        for org, n in _model(rows, seg, orgs, day, day).items():
+            want[(day.date(), org)] = n
+    assert got == want
+
+
+@pytest.mark.parametrize("folder,start,end", [("odd", "2024-01-20", "2024-03-05"), ("odd", "2022-05-28", "2022-06-03"),
+                                               ("sf0.001", "2023-12-25", "2024-01-08")])
+def test_interval_daily_count_equals_the_per_day_rule(spark, data_root, folder, start, end):
+    t = load_tables(spark, str(data_root / folder), ["segment_version", "segment", "organization"])
+    args = (t["segment_version"], t["segment"], t["organization"], start, end)
+    by_interval = sorted(map(tuple, usage.asin_count_as_of(*args, interval_min_days=0).collect()))
+    per_day = sorted(map(tuple, usage.asin_count_as_of(*args, interval_min_days=10_000).collect()))
+    usage.release_persisted()
+    assert by_interval == per_day and by_interval
