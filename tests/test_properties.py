@@ -220,3 +220,13 @@ def test_interval_daily_count_equals_the_per_day_rule(spark, data_root, folder,
     per_day = sorted(map(tuple, usage.asin_count_as_of(*args, interval_min_days=10_000).collect()))
     usage.release_persisted()
     assert by_interval == per_day and by_interval
+
+
+def test_interval_daily_count_plans_no_python_or_cartesian_operators(spark, data_root):
+    t = load_tables(spark, str(data_root / "sf0.001"), ["segment_version", "segment", "organization"])
+    df = usage.asin_count_as_of(t["segment_version"], t["segment"], t["organization"], "2024-01-01", "2024-06-30")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    usage.release_persisted()
+    assert "Window" in plan
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert operator not in plan
