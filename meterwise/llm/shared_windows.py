@@ -9,8 +9,8 @@ mostly share one, so a document falls into stretches of windows with one anchor
    anchor, which of its anchors other documents have.
 2. It sends only the stretches with such anchors, each different one once, to the shard that
    collects the anchor. They are stored in the shared folder.
-3. The shard compares the stretches it got and answers, for each, the smallest document that
-   contains it and which of its windows still smaller documents have.
+3. The shard compares the stretches it got and answers, for each, whether a smaller document
+   contains it, and else which of its windows smaller documents have.
 4. The chunk turns the answers into removed runs of its documents.
 
 A hash only decides what is compared or which equal strings are sent once; its 64 bits make a wrong
@@ -82,7 +82,7 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
     answers = (
         sent.select("chunk", "shard", "symbols", "sizes", "anchors", "firsts")
         .groupBy("shard")
-        .applyInArrow(lambda table: _judge(table, how), "chunk long, shard long, firsts binary, earlier binary")
+        .applyInArrow(lambda table: _judge(table, how), "chunk long, shard long, whole binary, earlier binary")
     )
     uses = sent.select("chunk", "shard", "sizes", "used", "used_at")
     both = uses.unionByName(answers, allowMissingColumns=True)
@@ -215,7 +215,7 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
         columns["anchors"].append(anchors[chosen].astype(np.uint32))
         columns["firsts"].append(ids[document[chosen]])
         columns["used"].append(use_counts[part].astype(np.int32))
-        columns["used_at"].append(starts[uses])
+        columns["used_at"].append(starts[uses].astype(np.uint32))
     chunk = table["chunk"][0].as_py()
     return pa.table(
         {
@@ -227,7 +227,8 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
 
 
 def _judge(table: pa.Table, how: Comparison) -> pa.Table:
-    """For each stretch: the smallest document that has it, and its windows that smaller ones have.
+    """For each stretch: whether a document smaller than the chunk's first one has it whole, and
+    which of its windows documents have that are smaller than all that have it whole.
 
     Only stretches with a common anchor can share a window, so they are compared in batches of
     whole anchors, without those whose anchor comes with one stretch only.
@@ -264,7 +265,7 @@ def _judge(table: pa.Table, how: Comparison) -> pa.Table:
     answer = earlier[spread(starts[source], sizes[source])]
     cuts = np.append(0, ends)[offsets]
     return table.select(["chunk", "shard"]).append_column(
-        "firsts", binaries(np.split(firsts[source], offsets[1:-1]))
+        "whole", binaries([np.packbits(part) for part in np.split(firsts[source] < firsts, offsets[1:-1])])
     ).append_column("earlier", binaries([np.packbits(part) for part in np.split(answer, cuts[1:-1])]))
 
 
@@ -278,11 +279,13 @@ def _rewrite(table: pa.Table, found: pa.Table, how: Comparison) -> pa.Table:
         halves.setdefault(row["shard"], {}).update({k: v for k, v in row.items() if v is not None})
     for row in halves.values():
         sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
-        firsts = np.frombuffer(row["firsts"], np.int64)
+        whole = np.unpackbits(np.frombuffer(row["whole"], np.uint8), count=len(sizes)).astype(bool)
         earlier = np.unpackbits(np.frombuffer(row["earlier"], np.uint8), count=int(sizes.sum()))
-        at = np.frombuffer(row["used_at"], np.int64)
-        of = np.repeat(np.arange(len(sizes)), np.frombuffer(row["used"], np.int32))
-        later = ids[np.searchsorted(offsets, at, "right") - 1] > firsts[of]
+        at = np.frombuffer(row["used_at"], np.uint32).astype(np.int64)
+        used = np.frombuffer(row["used"], np.int32)
+        of = np.repeat(np.arange(len(sizes)), used)
+        user = ids[np.searchsorted(offsets, at, "right") - 1]
+        later = whole[of] | (user > user[np.cumsum(used) - used][of])
         np.add.at(change, at[later], 1)
         np.add.at(change, at[later] + sizes[of[later]], -1)
         at, of = at[~later], of[~later]
