@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.mixing import mix_sources
+from meterwise.llm.near_copies import near_copy_groups
+from meterwise.llm.phrase_index import build_index, find_items
+from meterwise.llm.quality_rules import base_failed, learn_rules, text_statistics, verdict
 from meterwise.llm.repeated_passages import remove_repeated_passages
 from meterwise.llm.repeated_strings import remove_repeated_strings
+from meterwise.llm.token_files import read_token_files, write_token_files
+from meterwise.session import run_dir
+
+#: The tokenizer file in the folder that TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +39,58 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token ids, and what the files give back for each."""
+    path = run_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return read_token_files(spark, path, ids=False)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items whose passages of 13 words occur in each document.
+
+    A document is contaminated if such passages hold a twentieth of its words or more.
+    """
+    found = find_items(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+        F.size("near").cast("long").alias("n_near_items"),
+    )
+
+
+def is_contaminated() -> Column:
+    """Whether benchmark passages make up at least a twentieth of a document's words."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and the groups they form within three bits."""
+    return near_copy_groups(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of all documents, and which ones the fixed and the learned rules keep."""
+    documents = _table(spark, folder, "documents")
+    rules = learn_rules(documents, _table(spark, folder, "labels"))
+    return text_statistics(documents, carry=["doc_id"]).select(
+        "document.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed().alias("base_failed"),
+        (~base_failed() & verdict(rules)).alias("kept"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of each document in a mix whose sources weigh 1, 2, 3 in turn."""
+    return mix_sources(_table(spark, folder, "documents"))
