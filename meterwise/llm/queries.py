@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.main_text import main_text
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.near_copies import near_copy_groups
+from meterwise.llm.personal_data import KINDS, find_personal_data
 from meterwise.llm.phrase_index import build_index, find_items
 from meterwise.llm.quality_rules import base_failed, learn_rules, text_statistics, verdict
 from meterwise.llm.repeated_passages import remove_repeated_passages
@@ -94,3 +96,35 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of each document in a mix whose sources weigh 1, 2, 3 in turn."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages, and its length."""
+    found = main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data each document has, and where."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    order = F.array(*[F.lit(kind) for kind in KINDS])
+    both = F.array_sort(
+        F.transform(
+            F.concat("base", "added"),
+            lambda span: F.struct(F.array_position(order, span["kind"]).alias("rank"), span["start"].alias("start"), span.alias("span")),
+        )
+    )
+    return found.select(
+        "doc_id",
+        *[
+            F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            for kind in KINDS
+        ],
+        F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.transform(both, lambda ranked: ranked["span"])).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, with commas between them."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
