@@ -116,15 +116,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in KINDS
-        ],
+        *[_number_of(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         _listed(F.transform(both, lambda ranked: ranked["span"])).alias("spans"),
     )
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     """Spans as kind:start:end, with commas between them."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
