@@ -146,6 +146,7 @@ def learn_rules(
     """A decision list from the labels ``quality`` 0 (reject) and 1 (keep).
 
     At most ``most_labelled`` labelled texts are used, those with the smallest hashes of their ids.
+    The list of them is that short, so it is sent to all executors and texts stay where they are.
     Rows without an id or label are left out; without any labels there are no rules.
     """
     chosen = (
@@ -154,7 +155,7 @@ def learn_rules(
         .orderBy(F.xxhash64("labelled"), "labelled", "quality")
         .limit(most_labelled)
     )
-    rows = documents.join(chosen, F.col(doc_id).cast("long") == F.col("labelled"))
+    rows = documents.join(F.broadcast(chosen), F.col(doc_id).cast("long") == F.col("labelled"))
     found = text_statistics(rows, text, ["labelled", "quality"]).select("document.*", *COUNTS).toPandas()
     found = found.sort_values(["labelled", "quality", *COUNTS])
     values = {
