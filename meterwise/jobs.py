@@ -439,8 +439,8 @@ def sql_params(name: str) -> dict[str, str]:
 
 
 # -- streams ----------------------------------------------------------------------------------------
-def _table_path(location: str, name: str) -> str:
-    return parquet_path(location, name)
+def _table_path(spark: SparkSession, location: str, name: str) -> str:
+    return parquet_path(spark, location, name)
 
 
 def billing_entity_ad_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None, output: str | None = None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
@@ -448,7 +448,7 @@ def billing_entity_ad_stream(spark: SparkSession, location: str, start=None, end
     from meterwise.streaming.billing import billing_entity_ad_stream as run
     home = state or run_dir(spark, "streams/billing_entity_ad")
     tables = _load(spark, location, [n for n in AD_TABLES if n != "campaign_fact"])
-    return run(spark, _table_path(location, "campaign_fact"), tables, *_window("ad_days", start, end), home, output or f"{home}/exports", currency)
+    return run(spark, _table_path(spark, location, "campaign_fact"), tables, *_window("ad_days", start, end), home, output or f"{home}/exports", currency)
 
 
 def asin_count_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None) -> DataFrame:
@@ -456,11 +456,11 @@ def asin_count_stream(spark: SparkSession, location: str, start=None, end=None,
     from meterwise.streaming.usage import asin_count_stream as run
     home = state or run_dir(spark, "streams/asin_count")
     t = _load(spark, location, ("segment", "organization"))
-    return run(spark, _table_path(location, "segment_version"), t["segment"], t["organization"], *_window("months", start, end), home)
+    return run(spark, _table_path(spark, location, "segment_version"), t["segment"], t["organization"], *_window("months", start, end), home)
 
 
 def automation_counts_stream(spark: SparkSession, location: str, start=None, end=None, state: str | None = None) -> DataFrame:
     """Stream ``org_resource`` from ``location`` into running automation counts."""
     from meterwise.streaming.resources import automation_counts_stream as run
     home = state or run_dir(spark, "streams/automation_counts")
-    return run(spark, _table_path(location, "org_resource"), *_resource_window(start, end), home)
+    return run(spark, _table_path(spark, location, "org_resource"), *_resource_window(start, end), home)

@@ -32,15 +32,14 @@ periods; see :mod:`meterwise.functions.periods` and :mod:`meterwise.functions.me
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.membership import in_set
-from meterwise.functions.periods import Periods, date_lit, ts_lit
+from meterwise.functions.periods import Periods, ts_lit
+from meterwise.session import materialize
 from meterwise.sources.warehouse import spread
 
 PERIOD = ("period",)
@@ -235,57 +234,29 @@ def billable_flags(
     return flagged.drop(*helpers)
 
 
-_PERSISTED: list[DataFrame] = []
-
-
-def release_persisted() -> None:
-    """Unpersist every usage intermediate persisted so far in this process.
-
-    Jobs call this once their results are stored, so a long-lived session does not accumulate
-    cached history.
-    """
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist()
-
-
 class UsageSets:
     """The per-period sets of the usage rule, built once and shared by every usage query.
 
     ``scope`` is ``("period",)`` for the billing rule, where sets cross tenants, or
     ``("period", "organization_id")`` for one tenant's own sets.
 
-    Live rows and each exclusion set feed several joins. They are persisted (memory, spilling to
-    disk) when first computed, so the history is scanned and exploded once per job instead of once
-    per consumer; a lost executor's blocks are recomputed from lineage. Call :meth:`release` once
-    the results are stored.
+    Each exclusion set feeds several joins, so it is written once to a fresh folder of the shared
+    folder. The far larger live rows are never stored: they are generated from the history where
+    they are joined. Every call reads the sources anew, so a replaced file counts at once.
     """
 
     def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD,
-                 persist: bool = True, live: DataFrame | None = None):
+                 live: DataFrame | None = None):
         self.periods = periods
         self.scope = tuple(scope)
-        self._held: list[DataFrame] = []
-        keep = self._keep if persist else (lambda df: df)
         # Live rows do not depend on the scope, so sets of another scope may share them.
-        self.live = live if live is not None else keep(live_versions(segment_version, segment, periods))
-        self.gone = keep(deactivated_products(segment_version, segment, periods, self.scope))
-        self.baseline = keep(migration_baseline_versions(self.live, self.scope))
-        paused = paused_versions(self.live, self.baseline, periods, self.scope).select(*self.scope, "product_id", "segment_id")
-        paused = keep(paused)
-        self.paused_products = keep(paused.select(*self.scope, "product_id").distinct())
-        self.paused_segments = keep(paused.select(*self.scope, "segment_id").distinct())
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        held = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(held)
-        _PERSISTED.append(held)
-        return held
-
-    def release(self) -> None:
-        """Drop the persisted intermediates."""
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        self.live = live if live is not None else live_versions(segment_version, segment, periods)
+        self.gone = materialize(deactivated_products(segment_version, segment, periods, self.scope), "usage_sets")
+        self.baseline = materialize(migration_baseline_versions(self.live, self.scope), "usage_sets")
+        paused = paused_versions(self.live, self.baseline, periods, self.scope)
+        paused = materialize(paused.select(*self.scope, "product_id", "segment_id").distinct(), "usage_sets")
+        self.paused_products = paused.select(*self.scope, "product_id").distinct()
+        self.paused_segments = paused.select(*self.scope, "segment_id").distinct()
 
     def flags(self) -> DataFrame:
         return billable_flags(self.live, self.gone, self.paused_products, self.paused_segments, self.baseline, self.scope)
@@ -323,118 +294,10 @@ def asin_count_by_month(segment_version: DataFrame, segment: DataFrame, organiza
     return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
 
 
-#: Ranges longer than this many days count quiet products from intervals (see asin_count_as_of).
-INTERVAL_COUNT_MIN_DAYS = 62
-
-
-def asin_count_as_of(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end,
-                     interval_min_days: int = INTERVAL_COUNT_MIN_DAYS) -> DataFrame:
-    """Billable distinct products per organization at midnight of each day of ``[start, end]``.
-
-    Expanding every live row once per day costs (history rows) x (days). Up to
-    ``interval_min_days`` days that is cheaper than the extra stages below, so short ranges use the
-    per-day rule directly. Longer ranges split the rows by (organization, product):
-
-    * A pair is *touched* when its product is NULL, deactivated at a midnight of the range, or
-      paused before the range ends anywhere; when one of its rows shares a version id with a
-      migrated segment's live rows; or, if some paused row has a NULL product, when one of its
-      rows lies in a segment with paused rows. Touched pairs take the exact per-day rule. Every
-      row the exclusion sets are built from is touched, so the sets are the same as over all rows.
-    * Any other pair is *quiet*: no exclusion can apply to it, so its rows are billable exactly on
-      the days they are live, except on days whose deactivated set holds a NULL. Quiet pairs are
-      counted from validity intervals, without a row per day (:func:`_quiet_daily_counts`).
-
-    The two parts hold disjoint pairs, so their distinct counts add up.
-    """
+def asin_count_as_of(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
+    """Billable distinct products per organization at midnight of each day of ``[start, end]``."""
     periods = Periods.days(start, end)
-    if periods.count <= interval_min_days:
-        return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
-    v = _hold(range_versions(segment_version, segment, periods))
-    touched_pairs = _touched_pairs(v, segment_version, segment, periods)
-    touched = v.join(touched_pairs, ["organization_id", "product_id"], "left_semi").unionByName(
-        v.where(F.col("product_id").isNull())
-    )
-    quiet = v.where(F.col("product_id").isNotNull()).join(touched_pairs, ["organization_id", "product_id"], "left_anti")
-    sets = UsageSets(segment_version, segment, periods, live=_hold(live_rows(touched, periods)))
-    exact = asin_counts(billable_versions_from(sets, organization), periods)
-    poisoned = F.broadcast(sets.gone.where(F.col("product_id").isNull()).select(F.col("period").alias("day")).distinct())
-    owners = organization.select(F.col("id").alias("organization_id"))
-    spanned = _quiet_daily_counts(quiet.join(owners, "organization_id", "left_semi"), periods).join(poisoned, "day", "left_anti")
-    both = exact.join(spanned.withColumnRenamed("asin_count", "_quiet"), ["day", "organization_id"], "full")
-    return both.select(
-        "day", "organization_id",
-        (F.coalesce(F.col("asin_count"), F.lit(0)) + F.coalesce(F.col("_quiet"), F.lit(0))).cast("bigint").alias("asin_count"),
-    )
-
-
-def _hold(df: DataFrame) -> DataFrame:
-    """Persist an intermediate read by several joins until :func:`release_persisted`."""
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED.append(held)
-    return held
-
-
-def _touched_pairs(v: DataFrame, segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
-    """Distinct (organization_id, product_id), product not NULL, that an exclusion may reach in the range."""
-    paused = v.where(F.col("paused_at") < ts_lit(periods.last_hi))
-    products = (
-        deactivated_products(segment_version, segment, periods).select("product_id")
-        .unionByName(paused.select("product_id"))
-        .where(F.col("product_id").isNotNull()).distinct()
-        .withColumn("_by_product", F.lit(True))
-    )
-    migrated = v.where(F.col("cobalt_segment_id").isNotNull()).select("version_id").distinct().withColumn("_by_version", F.lit(True))
-    marked = v.where(F.col("product_id").isNotNull()).join(products, "product_id", "left").join(migrated, "version_id", "left")
-    reason = F.coalesce(F.col("_by_product"), F.lit(False)) | F.coalesce(F.col("_by_version"), F.lit(False))
-    # A NULL among paused products makes the pause rule unknown for any row of a segment with
-    # paused rows; such a NULL is rare, so the check is one bounded probe.
-    if paused.where(F.col("product_id").isNull()).limit(1).count() > 0:
-        segments = paused.select("segment_id").distinct().withColumn("_by_segment", F.lit(True))
-        marked = marked.join(segments, "segment_id", "left")
-        reason = reason | F.coalesce(F.col("_by_segment"), F.lit(False))
-    return marked.where(reason).select("organization_id", "product_id").distinct()
-
-
-def _first_midnight(ts: Column) -> Column:
-    """The first day whose midnight is at or after ``ts``."""
-    day = F.to_date(ts)
-    return F.when(ts == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
-
-
-def _quiet_daily_counts(rows: DataFrame, periods: Periods) -> DataFrame:
-    """Distinct products per (day, organization) of rows billable on exactly their live days.
-
-    A row is live at midnight of day ``d`` when ``created_at <= d < inactive_at``, i.e. on the
-    days ``[first midnight at or after created_at, first midnight at or after inactive_at)``,
-    clipped to the range. Each row adds +1 where its days start and -1 where they stop; summed per
-    (organization, product, day) the running total is the number of rows live. A pair's product
-    counts while that total is positive, so each change of positivity adds +1 or -1 to the
-    organization's count. Every window sorts at most (days in range + 1) rows per key, however
-    many rows a key holds, and days are generated only for the output rows.
-    """
-    first, stop = periods.starts()[0], periods.starts()[-1] + dt.timedelta(days=1)
-    begin = F.greatest(_first_midnight(F.col("created_at")), date_lit(first))
-    until = F.when(F.col("inactive_at").isNull(), date_lit(stop)).otherwise(F.least(_first_midnight(F.col("inactive_at")), date_lit(stop)))
-    spans = rows.select("organization_id", "product_id", begin.alias("_from"), until.alias("_until")).where(F.col("_from") < F.col("_until"))
-    edges = spans.select("organization_id", "product_id", F.col("_from").alias("day"), F.lit(1).alias("step")).unionByName(
-        spans.select("organization_id", "product_id", F.col("_until").alias("day"), F.lit(-1).alias("step"))
-    )
-    per_pair = edges.groupBy("organization_id", "product_id", "day").agg(F.sum("step").alias("step"))
-    pair_days = Window.partitionBy("organization_id", "product_id").orderBy("day")
-    running = Window.partitionBy("organization_id", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covered = per_pair.withColumn("_live", F.sum("step").over(running) > 0)
-    covered = covered.withColumn("_was_live", F.coalesce(F.lag("_live").over(pair_days), F.lit(False)))
-    turns = covered.where(F.col("_live") != F.col("_was_live")).select(
-        "organization_id", "day", F.when(F.col("_live"), 1).otherwise(-1).alias("step")
-    )
-    per_org = turns.groupBy("organization_id", "day").agg(F.sum("step").alias("step"))
-    org_days = Window.partitionBy("organization_id").orderBy("day")
-    org_running = org_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = per_org.withColumn("asin_count", F.sum("step").over(org_running)).withColumn("_next", F.lead("day").over(org_days))
-    return counted.where(F.col("asin_count") > 0).select(
-        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("_next"), 1), F.expr("INTERVAL 1 DAY"))).alias("day"),
-        "organization_id", F.col("asin_count").cast("bigint").alias("asin_count"),
-    )
+    return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
 
 
 def billable_products_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
@@ -458,6 +321,11 @@ def product_tenant_counts(segment_version: DataFrame, segment: DataFrame, organi
 APPROX_LG_K = 14
 
 
+def _never_empty(column: str) -> Column:
+    """The value behind a fixed prefix: a sketch leaves out empty strings, which count as products."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def asin_count_by_month_approx(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end, lg_k: int = APPROX_LG_K) -> DataFrame:
     """Approximate monthly billable distinct products per organization, from mergeable HLL sketches.
 
@@ -468,7 +336,7 @@ def asin_count_by_month_approx(segment_version: DataFrame, segment: DataFrame, o
     periods = Periods.months(start, end)
     billable = billable_versions(segment_version, segment, organization, periods)
     return billable.groupBy(F.col("period").alias("month"), "organization_id").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k)), F.lit(0)).cast("double").alias("approx_asin_count")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty("product_id"), lg_k)), F.lit(0)).cast("double").alias("approx_asin_count")
     )
 
 
@@ -477,7 +345,7 @@ def tracked_products_monthly_approx(segment_version: DataFrame, segment: DataFra
     periods = Periods.months(start, end)
     live = live_versions(segment_version, segment, periods)
     return live.groupBy(F.col("period").alias("month")).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k)), F.lit(0)).cast("double").alias("approx_products")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty("product_id"), lg_k)), F.lit(0)).cast("double").alias("approx_products")
     )
 
 

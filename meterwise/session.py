@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: UTC wall clock, adaptive execution with skew splitting.
 RECOMMENDED_CONF = {
@@ -76,3 +76,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared folder; return the stored table."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,13 +3,12 @@
 A table is either a Parquet file or directory under a location (``<location>/<name>.parquet`` or
 ``<location>/<name>``) or a JDBC table. Both are conformed to the schema in
 :mod:`meterwise.schemas`: a missing column fails, an identical or losslessly widened type passes,
-and a text column is cast under ANSI rules so that a value not readable as the declared type fails
-the job instead of turning into NULL. Nothing is coerced silently.
+and a text column is cast so that a value that can't be read unchanged as the declared type fails
+the job, whatever the session's settings. Nothing is coerced silently.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +37,6 @@ def _strict_cast(column: Column, source: T.DataType, target: T.DataType, name: s
         if source.scale <= target.scale and source.precision - source.scale <= target.precision - target.scale:
             return column.cast(target)
     if isinstance(source, T.StringType):
-        # ANSI cast: an unreadable value raises at run time rather than becoming NULL.
-        text = column
         if isinstance(target, T.BooleanType):
             lowered = F.lower(F.trim(column))
             return (
@@ -48,10 +45,32 @@ def _strict_cast(column: Column, source: T.DataType, target: T.DataType, name: s
                 .when(lowered == "false", F.lit(False))
                 .otherwise(F.raise_error(F.concat(F.lit(f"unreadable boolean in {name}: "), column)))
             )
-        return text.cast(target)
+        return _exact_cast(column, target, name)
     raise SchemaMismatch(f"column {name}: stored as {source.simpleString()}, declared {target.simpleString()}")
 
 
+def _exact_cast(text: Column, target: T.DataType, name: str) -> Column:
+    """Read text as a type, or raise if that would change the value or isn't possible.
+
+    Blanks around a value don't count. Numbers may have fewer or more zeros than declared; dates
+    and timestamps must be written as such, without a time of day or an offset that would be cut.
+    """
+    trimmed = F.trim(text)
+    value = trimmed.try_cast(target)
+    if isinstance(target, T.DecimalType):
+        exact = trimmed.try_cast(T.DecimalType(38, 18)) == value
+    elif isinstance(target, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        exact = trimmed.rlike("^[+-]?[0-9]+$")
+    elif isinstance(target, T.DateType):
+        exact = trimmed.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    elif isinstance(target, (T.TimestampNTZType, T.TimestampType)):
+        exact = trimmed.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]{1,6})?)?)?$")
+    else:
+        exact = F.lit(True)
+    failed = F.raise_error(F.concat(F.lit(f"{name} can't be read as {target.simpleString()} unchanged: "), text))
+    return F.when(text.isNull() | (value.isNotNull() & exact), value).otherwise(failed.cast(target))
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
     """Select the declared columns of ``df`` in declared order, with declared types.
 
@@ -69,10 +88,14 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*columns)
 
 
-def parquet_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: ``<name>.parquet`` if present, else ``<name>``."""
+def parquet_path(spark: SparkSession, location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``: ``<name>.parquet`` if present, else ``<name>``.
+
+    The location's own file system is asked, so any location that Spark can read will do.
+    """
     single = f"{location.rstrip('/')}/{name}.parquet"
-    if "://" in location or os.path.exists(single):
+    path = spark._jvm.org.apache.hadoop.fs.Path(single)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return single
     return f"{location.rstrip('/')}/{name}"
 
@@ -80,7 +103,7 @@ def parquet_path(location: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table under ``location`` and conform it to its declared schema."""
     declared = schema if schema is not None else TABLES[name]
-    raw = spark.read.parquet(parquet_path(location, name))
+    raw = spark.read.parquet(parquet_path(spark, location, name))
     return conform(raw, declared, name)
 
 

@@ -51,7 +51,11 @@ def asin_count_stream(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(batch_path(f"{state}/history", batch_id))
         stored = session.read.parquet(batch_path(f"{state}/history", batch_id))
-        touched = stored.select(F.explode(periods.covering(F.col("created_at"), F.col("inactive_at"))).alias("month")).distinct()
+        # A row deactivates its product in the month it ends, even if it ends before it starts.
+        spans = stored.select("created_at", "inactive_at").unionByName(
+            stored.where("inactive_at is not null").select(F.col("inactive_at").alias("created_at"), "inactive_at")
+        )
+        touched = spans.select(F.explode(periods.covering(F.col("created_at"), F.col("inactive_at"))).alias("month")).distinct()
         # At most the range's months reach the driver.
         months = sorted(r.month for r in touched.collect())
         if not months:
@@ -59,7 +63,6 @@ def asin_count_stream(
         history = read_batches(session, f"{state}/history", SEGMENT_VERSION).drop("batch_id")
         counts = usage.asin_count_by_month(history, segment, organization, months[0], months[-1]).where(F.col("month").isin(months))
         counts.write.mode("overwrite").parquet(batch_path(f"{state}/counts", batch_id))
-        usage.release_persisted()
         session.createDataFrame([(m,) for m in months], COVER_SCHEMA).write.mode("overwrite").parquet(batch_path(f"{state}/covers", batch_id))
 
     stream = file_stream(spark, versions_path, SEGMENT_VERSION, "segment_version", max_files_per_trigger)

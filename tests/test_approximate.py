@@ -29,3 +29,17 @@ def test_tracked_products_estimate_within_three_percent(spark, data_root):
     assert set(approx) == set(exact)
     for month, value in exact.items():
         assert abs(approx[month] - value) <= 0.03 * value, (month, value, approx[month])
+
+
+def test_an_empty_product_id_counts(spark):
+    import datetime as dt
+
+    from fixtures import frame, organizations, segments
+    from meterwise.operators import usage
+
+    rows = [dict(version_id=1, segment_id=11, product_id="", created_at=dt.datetime(2024, 1, 1), inactive_at=None, paused_at=None)]
+    versions, segment = frame(spark, "segment_version", rows), frame(spark, "segment", segments())
+    month = ("2024-02-01", "2024-02-29")
+    by_month = usage.asin_count_by_month_approx(versions, segment, frame(spark, "organization", organizations()), *month)
+    assert [round(row.approx_asin_count) for row in by_month.collect()] == [1]
+    assert [round(row.approx_products) for row in usage.tracked_products_monthly_approx(versions, segment, *month).collect()] == [1]

@@ -176,9 +176,8 @@ def test_one_scan_resource_metrics_equal_the_separate_counts(spark, data_root):
 
 
 @pytest.mark.parametrize("seed", [6, 7, 8])
-def test_interval_daily_count_matches_the_set_model(spark, seed):
-    # Mostly products no exclusion reaches, so the interval count carries most rows; back-to-back
-    # and overlapping versions of one product, midnight edges, and a few touched or NULL products.
+def test_daily_count_matches_the_set_model(spark, seed):
+    # Mostly products no exclusion reaches; back-to-back and overlapping versions of one product, midnight edges, and a few touched or NULL products.
     rnd = random.Random(seed)
     days = [dt.datetime(2024, 3, d) for d in range(8, 14)]
     instants = days + [dt.datetime(2024, 3, 10, 12), dt.datetime(2024, 3, 8, 23, 59, 59), dt.datetime(2024, 2, 1),
@@ -202,8 +201,7 @@ def test_interval_daily_count_matches_the_set_model(spark, seed):
     orgs = {o["id"] for o in organizations()}
     got = {(r.day, r.organization_id): r.asin_count for r in usage.asin_count_as_of(
         frame(spark, "segment_version", rows), frame(spark, "segment", segs), frame(spark, "organization", organizations()),
-        "2024-03-08", "2024-03-13", interval_min_days=0).collect()}
-    usage.release_persisted()
+        "2024-03-08", "2024-03-13").collect()}
     want = {}
     for day in days:
         for org, n in _model(rows, seg, orgs, day, day).items():
@@ -211,22 +209,26 @@ def test_interval_daily_count_matches_the_set_model(spark, seed):
     assert got == want
 
 
-@pytest.mark.parametrize("folder,start,end", [("odd", "2024-01-20", "2024-03-05"), ("odd", "2022-05-28", "2022-06-03"),
-                                               ("sf0.001", "2023-12-25", "2024-01-08")])
-def test_interval_daily_count_equals_the_per_day_rule(spark, data_root, folder, start, end):
-    t = load_tables(spark, str(data_root / folder), ["segment_version", "segment", "organization"])
-    args = (t["segment_version"], t["segment"], t["organization"], start, end)
-    by_interval = sorted(map(tuple, usage.asin_count_as_of(*args, interval_min_days=0).collect()))
-    per_day = sorted(map(tuple, usage.asin_count_as_of(*args, interval_min_days=10_000).collect()))
-    usage.release_persisted()
-    assert by_interval == per_day and by_interval
-
-
-def test_interval_daily_count_plans_no_python_or_cartesian_operators(spark, data_root):
+def test_daily_count_plans_no_python_or_cartesian_operators(spark, data_root):
     t = load_tables(spark, str(data_root / "sf0.001"), ["segment_version", "segment", "organization"])
     df = usage.asin_count_as_of(t["segment_version"], t["segment"], t["organization"], "2024-01-01", "2024-06-30")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    usage.release_persisted()
-    assert "Window" in plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert operator not in plan
+
+
+def test_a_replaced_source_file_counts_at_once(spark, tmp_path):
+    def tables(count):
+        rows = [dict(version_id=k, segment_id=11, product_id=f"P{k}", created_at=dt.datetime(2024, 3, 1),
+                     inactive_at=None, paused_at=None) for k in range(count)]
+        for name, part in (("segment_version", rows), ("segment", segments()), ("organization", organizations())):
+            frame(spark, name, part).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    def counts():
+        t = load_tables(spark, str(tmp_path), ["segment_version", "segment", "organization"])
+        return [r.asin_count for r in usage.asin_count_by_month(*t.values(), "2024-03-01", "2024-03-31").collect()]
+
+    tables(1)
+    assert counts() == [1]
+    tables(3)
+    assert counts() == [3]

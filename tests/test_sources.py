@@ -54,3 +54,33 @@ def test_jdbc_table_reads_in_partitions(spark, data_root):
     assert read.rdd.getNumPartitions() == 4
     assert read.schema.simpleString() == TABLES["segment"].simpleString()
     assert read.exceptAll(source).count() == 0 and source.exceptAll(read).count() == 0
+
+
+def test_a_snapshot_is_read_from_a_uri(spark, data_root, tmp_path):
+    target = f"file://{tmp_path}/snapshot"
+    source = load_tables(spark, f"file://{data_root}/sf0.001")
+    stage_snapshot(spark, source, target)
+    staged = load_tables(spark, target)
+    assert {name: table.count() for name, table in staged.items()} == {name: table.count() for name, table in source.items()}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("text,kind,fits", [
+    ("1.239", "decimal(18,2)", False), ("1.2300", "decimal(18,2)", True), ("abc", "decimal(18,2)", False),
+    ("2024-01-02 03:04:05", "date", False), ("2024-01-02", "date", True),
+    ("2024-01-02 03:04:05+05:00", "timestamp_ntz", False), ("2024-01-02 03:04:05.5", "timestamp_ntz", True),
+    ("1.5", "bigint", False), (" 15 ", "bigint", True), ("abc", "int", False), (None, "date", True),
+])
+def test_text_is_read_unchanged_or_fails(spark, ansi, text, kind, fits):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        schema = spark.createDataFrame([], f"value {kind}").schema
+        read = conform(spark.createDataFrame([(text,)], "value string"), schema)
+        if fits:
+            assert (read.first().value is None) == (text is None)
+        else:
+            with pytest.raises(Exception, match="unchanged"):
+                read.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -74,3 +74,24 @@ def test_automation_stream_counts_repeats_once_per_row(spark, data_root, tmp_pat
     result = automation_counts_stream(spark, str(inbox), start, end, state, max_files_per_trigger=1)
     assert _same(result, jobs.automation_counts(spark, location))
     assert _same(automation_counts_stream(spark, str(inbox), start, end, state), result)
+
+
+def test_a_row_that_ends_before_it_starts_still_deactivates(spark, tmp_path):
+    import datetime as dt
+
+    from fixtures import frame, organizations, segments
+    from meterwise.operators.usage import asin_count_by_month
+
+    def version(product, start, end):
+        return dict(version_id=1, segment_id=11, product_id=product, created_at=start, inactive_at=end, paused_at=None)
+
+    first = [version("A", dt.datetime(2023, 12, 1), None), version("B", dt.datetime(2023, 12, 1), None)]
+    last = [version("A", dt.datetime(2025, 3, 5), dt.datetime(2024, 1, 9))]
+    segment, organization = frame(spark, "segment", segments()), frame(spark, "organization", organizations())
+    for number, rows in enumerate((first, last)):
+        (file,) = _split(spark, frame(spark, "segment_version", rows), tmp_path / f"part{number}", 1)
+        _feed([file], tmp_path / "inbox")
+        got = asin_count_stream(spark, str(tmp_path / "inbox"), segment, organization, "2024-01-01", "2024-02-29", str(tmp_path / "state"))
+    want = asin_count_by_month(frame(spark, "segment_version", first + last), segment, organization, "2024-01-01", "2024-02-29")
+    assert _same(got, want)
+    assert sorted(row.asin_count for row in got.collect()) == [1, 2]
