@@ -80,7 +80,7 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
         "shared-windows",
     )
     answers = (
-        sent.select("chunk", "shard", "symbols", "sizes", "anchors", "firsts")
+        sent.select("chunk", "shard", "symbols", "sizes", "firsts")
         .groupBy("shard")
         .applyInArrow(lambda table: _judge(table, how), "chunk long, shard long, whole binary, earlier binary")
     )
@@ -92,7 +92,7 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
 
 
 _SENT = (
-    "chunk long, shard long, symbols binary, sizes binary, anchors binary, firsts binary, "
+    "chunk long, shard long, symbols binary, sizes binary, firsts binary, "
     "used binary, used_at binary"
 )
 
@@ -201,7 +201,7 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
 
     _, first_use, use_of = np.unique(contents[keep], return_index=True, return_inverse=True)
     different = keep[first_use]
-    columns: dict[str, list] = {name: [] for name in ("shard", "symbols", "sizes", "anchors", "firsts", "used", "used_at")}
+    columns: dict[str, list] = {name: [] for name in ("shard", "symbols", "sizes", "firsts", "used", "used_at")}
     by_content = np.argsort(use_of, kind="stable")
     use_counts = np.bincount(use_of, minlength=len(different))
     use_starts = np.cumsum(use_counts) - use_counts
@@ -212,7 +212,6 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
         columns["shard"].append(shard)
         columns["symbols"].append(symbols[spread(starts[chosen], sizes)])
         columns["sizes"].append(sizes.astype(np.int32))
-        columns["anchors"].append(anchors[chosen].astype(np.uint32))
         columns["firsts"].append(ids[document[chosen]])
         columns["used"].append(use_counts[part].astype(np.int32))
         columns["used_at"].append(starts[uses].astype(np.uint32))
@@ -236,11 +235,12 @@ def _judge(table: pa.Table, how: Comparison) -> pa.Table:
     kind = np.uint64 if how.codes else np.uint8
     symbols, _ = _joined(table["symbols"], kind)
     sizes, offsets = _joined(table["sizes"], np.int32)
-    anchors, _ = _joined(table["anchors"], np.uint32)
     firsts, _ = _joined(table["firsts"], np.int64)
     ends = np.cumsum(sizes, dtype=np.int64)
     starts = ends - sizes
-    contents = RunHashes(symbols).of(starts, ends)
+    hashes = RunHashes(symbols)
+    contents = hashes.of(starts, ends)
+    anchors = _least(hashes.of_length(how.run), how.length - how.run + 1)[starts]
     order = np.lexsort((firsts, contents, anchors))
     new = np.ones(len(order), bool)
     new[1:] = (contents[order][1:] != contents[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
