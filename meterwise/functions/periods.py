@@ -6,6 +6,7 @@ closed window ``[lo, hi]`` of timestamps without zone:
 * ``month`` mode: ``lo`` is the first of the month at midnight, ``hi`` one second before the next
   month starts, so the month's last fractional second (23:59:59.5) lies outside it.
 * ``instant`` mode: ``lo = hi =`` the day at midnight.
+* ``day`` mode: ``lo`` is the day at midnight, ``hi`` one second before the next midnight.
 
 Periods are a column, so one job computes every period of a backfill. The window is computed by
 expressions from ``period`` rather than joined in, and rows are matched to periods by generating
@@ -21,8 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MODES = ("month", "instant")
-
+MODES = ("month", "instant", "day")
 
 
 def date_lit(value: dt.date) -> Column:
@@ -77,12 +77,19 @@ class Periods:
         """Every day from ``start`` to ``end`` inclusive, each as the instant of its midnight."""
         return cls("instant", as_date(start), as_date(end))
 
+    @classmethod
+    def whole_days(cls, start: dt.date | str, end: dt.date | str) -> "Periods":
+        """Every day from ``start`` to ``end`` inclusive, each as the window of the whole day."""
+        return cls("day", as_date(start), as_date(end))
+
     @classmethod
     def of(cls, mode: str, start: dt.date | str, end: dt.date | str) -> "Periods":
         if mode == "month":
             return cls.months(start, end)
         if mode == "instant":
             return cls.days(start, end)
+        if mode == "day":
+            return cls.whole_days(start, end)
         raise ValueError(f"unknown period mode {mode!r}; expected one of {MODES}")
 
     def __post_init__(self) -> None:
@@ -116,7 +123,8 @@ class Periods:
     def last_hi(self) -> dt.datetime:
         if self.mode == "month":
             return dt.datetime.combine(_add_months(self.last, 1), dt.time()) - dt.timedelta(seconds=1)
-        return dt.datetime.combine(self.last, dt.time())
+        midnight = dt.datetime.combine(self.last, dt.time())
+        return midnight + dt.timedelta(days=1, seconds=-1) if self.mode == "day" else midnight
 
     @property
     def step(self) -> Column:
@@ -132,6 +140,8 @@ class Periods:
         column = F.col(period) if isinstance(period, str) else period
         if self.mode == "month":
             return F.add_months(column, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
+        if self.mode == "day":
+            return F.date_add(column, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
         return column.cast("timestamp_ntz")
 
     def truncate(self, ts: Column) -> Column:
@@ -185,7 +195,7 @@ def month_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str) -
 
 
 def period_bounds(spine: DataFrame, mode: str, column: str | None = None) -> DataFrame:
-    """Add the closed window ``lo``/``hi`` to a spine of period start dates (month or instant)."""
+    """Add the closed window ``lo``/``hi`` to a spine of period start dates (see the module doc for the modes)."""
     name = column or spine.columns[0]
     periods = Periods(mode, dt.date.min, dt.date.min)
     return spine.withColumn("lo", periods.lo(name)).withColumn("hi", periods.hi(name))

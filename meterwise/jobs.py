@@ -140,6 +140,16 @@ def asin_count_as_of(spark: SparkSession, location: str, start=None, end=None) -
     return usage.asin_count_as_of(*_usage(spark, location), *_window("usage_days", start, end))
 
 
+def asin_usage_daily_at_day(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
+    """Billable distinct products per organization over each whole day."""
+    return usage.asin_usage_daily_at_day(*_usage(spark, location), *_window("usage_days", start, end))
+
+
+def unbilled_products_by_month(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
+    """Products live at an organization in a month but not billed to it, with the reasons."""
+    return usage.unbilled_products_by_month(*_usage(spark, location), *_window("months", start, end))
+
+
 def billable_products_by_month(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Invoice detail: each distinct billable product of each organization and month."""
     return usage.billable_products_by_month(*_usage(spark, location), *_window("months", start, end))
@@ -258,6 +268,17 @@ def billing_entity_ad_daily(spark: SparkSession, location: str, start=None, end=
     return reports.billing_entity_ad_daily(_load(spark, location, AD_TABLES), *_window("ad_days", start, end), currency)
 
 
+def billing_entity_ad_corrected(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
+    """Reported daily figures beside those without repeated facts and rate or calendar faults."""
+    return ad_spend.billing_entity_ad_corrected(*_ad(spark, location), *_window("ad_days", start, end), currency)
+
+
+def billing_entity_ad_adjustments(spark: SparkSession, location: str, start=None, end=None, cutoff: str = LATE_CUTOFF, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
+    """Credits and debits owed because facts arrived after the run at ``cutoff``."""
+    cut = dt.datetime.fromisoformat(str(cutoff))
+    return ad_spend.billing_entity_ad_adjustments(*_ad(spark, location), *_window("ad_days", start, end), cut, currency)
+
+
 def billing_entity_ad_monthly(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
     """Monthly sums and active days per billing entity, over the daily report's days in range."""
     return reports.billing_entity_ad_monthly(_load(spark, location, AD_TABLES), *_window("ad_months", start, end), currency)
@@ -416,12 +437,13 @@ def sql_params(name: str) -> dict[str, str]:
     """Parameters of query ``name``'s SQL statement (:mod:`meterwise.sqlspec`) for its default window."""
     kinds = {
         "asin_count_as_of": "usage_days",
+        "asin_usage_daily_at_day": "usage_days",
         "asin_usage_daily_export": "usage_report_days",
         "daily_vs_monthly_usage_gap": "usage_report_days",
         "billing_entity_ad_monthly": "ad_months",
         "billing_entity_monthly_summary": "ad_months",
     }
-    ad = {"billing_entity_ad_daily", "entity_campaign_days", "campaign_facts_usd", "entity_day_rollup", "unattributed_campaign_spend",
+    ad = {"billing_entity_ad_daily", "billing_entity_ad_corrected", "billing_entity_ad_adjustments", "entity_campaign_days", "campaign_facts_usd", "entity_day_rollup", "unattributed_campaign_spend",
           "facts_without_rate", "calendar_missing_days", "billing_entity_ad_daily_export",
           "billing_entity_ad_late_refresh", "billing_entity_ad_stream"}
     resource = {"integration_counts", "ad_account_counts", "automation_counts", "seller_vendor_counts",

@@ -10,10 +10,10 @@ rate listed twice counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.periods import as_date, bounded_broadcast, date_lit, day_spine
+from meterwise.functions.periods import as_date, bounded_broadcast, date_lit, day_spine, ts_lit
 
 #: Currency every bill is converted into unless told otherwise.
 DEFAULT_CURRENCY = "USD"
@@ -250,23 +250,113 @@ def billing_rows_from_facts(organization: DataFrame, account_integration: DataFr
     )
 
 
+def billing_entity_ad_adjustments(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, campaign_fact: DataFrame, currency_conversion: DataFrame, calendar: DataFrame, start, end, cutoff, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """How facts loaded after ``cutoff`` changed each billing entity's daily figures.
+
+    Both sides of the comparison are sums over one pass of the facts: ``before`` takes those loaded
+    by the cutoff (or at an unknown time), ``after`` takes all. A side whose sums are not above zero
+    has no row in the daily report, so its figures are NULL. Changes take NULL as zero.
+    """
+    rates = rates_for_join(currency_conversion, start, end, currency)
+    early = F.col("loaded_at").isNull() | (F.col("loaded_at") <= ts_lit(cutoff))
+    amounts = {"sales": F.col("combined_attributed_sales_14_day") * F.col("rate"), "cost": F.col("cost") * F.col("rate")}
+    sums = [F.sum(F.when(early, value)).alias(f"{name}_before") for name, value in amounts.items()]
+    sums += [F.sum(value).alias(f"{name}_after") for name, value in amounts.items()]
+    facts = _facts_in(campaign_fact, start, end).join(rates, ["report_date", "currency_code_id"], "inner")
+    per_campaign = facts.groupBy("campaign_id", F.col("report_date").alias("report_date_day")).agg(*sums)
+
+    figures = ["sales_before", "cost_before", "sales_after", "cost_after"]
+    reach = entity_campaigns(organization, account_integration, account_integration_profiles, ad_entity)
+    days = F.broadcast(calendar_days(calendar, start, end).withColumnRenamed("day", "report_date_day"))
+    totals = (
+        per_campaign.join(days, "report_date_day", "left_semi").join(reach, "campaign_id", "inner")
+        .groupBy("billing_entity_id", "report_date_day").agg(*[F.sum(c).alias(c) for c in figures])
+    )
+    billed = {side: (F.col(f"sales_{side}") > 0) | (F.col(f"cost_{side}") > 0) for side in ("before", "after")}
+    reported = totals.select(
+        "billing_entity_id", "report_date_day", *[F.when(billed[c.split("_")[1]], F.col(c)).alias(c) for c in figures]
+    )
+
+    def number(column: str):
+        # One digit less than the sums, so that the difference keeps all eight decimals.
+        return F.coalesce(F.col(column), F.lit(0)).cast("decimal(37,8)")
+
+    changed = ~F.col("sales_before").eqNullSafe(F.col("sales_after")) | ~F.col("cost_before").eqNullSafe(F.col("cost_after"))
+    return reported.where(changed).select(
+        "*", *[(number(f"{name}_after") - number(f"{name}_before")).alias(f"{name}_change") for name in amounts]
+    )
+
+
+def latest_rates(currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """One rate per day of ``[start, end]`` and currency: the day's lowest, or else the last earlier day's.
+
+    Rates are first reduced to one per date, so a currency's window holds no more rows than dates.
+    """
+    listed = (
+        currency_conversion.where((F.col("to_currency_id") == F.lit(currency)) & (F.col("date") <= date_lit(end)))
+        .groupBy(F.col("from_currency_id").alias("currency_code_id"), "date").agg(F.min("rate").alias("rate"))
+    )
+    following = F.lead("date").over(Window.partitionBy("currency_code_id").orderBy("date"))
+    first = F.greatest(F.col("date"), date_lit(start))
+    last = F.coalesce(F.date_sub("following", 1), date_lit(end))
+    days = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY")))
+    return listed.withColumn("following", following).select(F.explode(days).alias("report_date"), "currency_code_id", "rate")
+
+
+def corrected_campaign_facts(campaign_fact: DataFrame, currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """Converted sums per campaign and day in which each fact counts once, as last delivered.
+
+    Of the rows of one (campaign, ad group, day), only those loaded last count: copies once, rows
+    that differ all. They are summed per load first, so the last load is a plain maximum that
+    reduces before the shuffle. A fact whose currency has no rate by that day adds nothing.
+    """
+    rates = bounded_broadcast(latest_rates(currency_conversion, start, end, currency), MAX_BROADCAST_RATES)
+    rated = _facts_in(campaign_fact, start, end).distinct().join(rates, ["report_date", "currency_code_id"], "left")
+    loads = rated.groupBy("report_date", "campaign_id", "ad_group_id", "loaded_at").agg(
+        F.sum(F.col("combined_attributed_sales_14_day") * F.col("rate")).alias(SALES),
+        F.sum(F.col("cost") * F.col("rate")).alias(COST),
+    )
+    # Structs compare by their first field, where NULL comes first; no two loads of a key share it.
+    latest = loads.groupBy("report_date", "campaign_id", "ad_group_id").agg(
+        F.max(F.struct("loaded_at", SALES, COST)).alias("last")
+    )
+    return latest.groupBy("report_date", "campaign_id").agg(
+        F.sum(f"last.{SALES}").alias(SALES), F.sum(f"last.{COST}").alias(COST)
+    )
+
+
+def billing_entity_ad_corrected(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, campaign_fact: DataFrame, currency_conversion: DataFrame, calendar: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """The daily report's figures beside those free of repeated facts and of rate and calendar faults."""
+    reported = billing_entity_ad_daily(
+        organization, account_integration, account_integration_profiles, ad_entity, campaign_fact, currency_conversion, calendar, start, end, currency
+    ).select("billing_entity_id", "report_date_day", F.col(SALES).alias("reported_sales"), F.col(COST).alias("reported_cost"), F.lit(True).alias("reported"))
+    reach = entity_campaigns(organization, account_integration, account_integration_profiles, ad_entity)
+    corrected = _entity_day_sums(reach, corrected_campaign_facts(campaign_fact, currency_conversion, start, end, currency)).select(
+        "billing_entity_id", "report_date_day", F.col(SALES).alias("corrected_sales"), F.col(COST).alias("corrected_cost")
+    )
+    both = reported.join(corrected, ["billing_entity_id", "report_date_day"], "full")
+    return both.where(F.col("reported") | (F.col("corrected_sales") > 0) | (F.col("corrected_cost") > 0)).drop("reported")
+
+
 def reached_campaign_ids(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame) -> DataFrame:
     return entity_campaigns(organization, account_integration, account_integration_profiles, ad_entity).select("campaign_id").distinct()
 
 
 def unattributed_campaign_spend(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, campaign_fact: DataFrame, currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Per day, facts on campaigns no billing entity reaches, which therefore appear on no bill."""
-    reached = reached_campaign_ids(organization, account_integration, account_integration_profiles, ad_entity)
-    orphan = _facts_in(campaign_fact, start, end).join(reached, "campaign_id", "left_anti")
-    counts = orphan.groupBy("report_date").agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("campaign_id").alias("campaigns")
-    )
-    rates = rates_for_join(currency_conversion, start, end, currency)
-    sums = orphan.join(rates, ["report_date", "currency_code_id"], "inner").groupBy("report_date").agg(
+    # A day's rates of a currency add up, since a fact counts once for each of them.
+    rates = rates_into(currency_conversion, start, end, currency).groupBy("report_date", "currency_code_id").agg(F.sum("rate").cast("decimal(18,6)").alias("rate"))
+    rated = _facts_in(campaign_fact, start, end).join(bounded_broadcast(rates, MAX_BROADCAST_RATES), ["report_date", "currency_code_id"], "left")
+    per_campaign = rated.groupBy("report_date", "campaign_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
         F.sum(F.col("combined_attributed_sales_14_day") * F.col("rate")).alias(SALES),
         F.sum(F.col("cost") * F.col("rate")).alias(COST),
     )
-    return counts.join(sums, "report_date", "left").select("report_date", "fact_rows", "campaigns", SALES, COST)
+    reached = reached_campaign_ids(organization, account_integration, account_integration_profiles, ad_entity)
+    return per_campaign.join(reached, "campaign_id", "left_anti").groupBy("report_date").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.count(F.lit(1)).alias("campaigns"),
+        F.sum(SALES).alias(SALES), F.sum(COST).alias(COST),
+    )
 
 
 def facts_without_rate(campaign_fact: DataFrame, currency_conversion: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:

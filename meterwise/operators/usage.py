@@ -300,6 +300,16 @@ def asin_count_as_of(segment_version: DataFrame, segment: DataFrame, organizatio
     return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
 
 
+def asin_usage_daily_at_day(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
+    """Billable distinct products per organization over each whole day of ``[start, end]``.
+
+    The monthly rule at day level: a product with a version ending during the day counts for
+    nobody, one created that day is live already and one paused that day still counts.
+    """
+    periods = Periods.whole_days(start, end)
+    return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
+
+
 def billable_products_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
     """Invoice detail: each distinct non-NULL billable product of each organization and month."""
     periods = Periods.months(start, end)
@@ -311,6 +321,31 @@ def billable_products_by_month(segment_version: DataFrame, segment: DataFrame, o
     )
 
 
+def unbilled_products_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
+    """Products an organization has live in a month but is not billed for, with every reason.
+
+    ``deactivated``: a version with the product ended that month, at any tenant. ``paused``: the
+    combined pause rule drops a row. ``baseline``: the product lies in a migrated segment's earliest
+    version. ``month_void``: a version without a product id ended that month, which unbills all.
+    """
+    sets = UsageSets(segment_version, segment, Periods.months(start, end))
+    owners = organization.select(F.col("id").alias("organization_id"))
+    own = sets.flags().where(F.col("product_id").isNotNull()).join(owners, "organization_id", "left_semi")
+    false, true = F.lit(False), F.lit(True)
+    products = own.groupBy("period", "organization_id", "product_id").agg(
+        F.max(F.coalesce("billable", false)).alias("billed"),
+        F.max(F.coalesce("in_gone", false)).alias("deactivated"),
+        F.max(F.col("in_paused_segments") & F.coalesce("in_paused_products", true)).alias("paused"),
+        F.max("in_baseline").alias("baseline"),
+    )
+    # The deactivated products are distinct, so at most one row per period has no product id.
+    void = sets.gone.where(F.col("product_id").isNull()).select("period", true.alias("void"))
+    return products.where(~F.col("billed")).join(F.broadcast(void), "period", "left").select(
+        F.col("period").alias("month"), "organization_id", "product_id", "deactivated", "paused", "baseline",
+        F.coalesce("void", false).alias("month_void"),
+    )
+
+
 def product_tenant_counts(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
     """For each month and billable product, the number of organizations billing it."""
     detail = billable_products_by_month(segment_version, segment, organization, start, end)
