@@ -6,7 +6,8 @@
 
 ``job`` shows the first rows of any job's result (``--write PATH`` stores it as Parquet instead).
 ``pipeline`` stages all twelve tables into ``--snapshot`` and then runs the four exports over
-that snapshot only, so every report of the run sees the same data.
+that snapshot only, so every report of the run sees the same data. Without ``--start`` and ``--end``
+each report covers its full range up to today.
 """
 
 from __future__ import annotations
@@ -51,9 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     pipe.add_argument("--source", required=True)
     pipe.add_argument("--snapshot", required=True)
     pipe.add_argument("--output", required=True)
-    pipe.add_argument("--start", required=True)
-    pipe.add_argument("--end", required=True)
+    pipe.add_argument("--start")
+    pipe.add_argument("--end", help="with --start; without both, every report runs over its full range up to today")
     args = parser.parse_args(argv)
+    if args.command == "pipeline" and (args.start is None) != (args.end is None):
+        parser.error("--start and --end go together")
 
     spark = configure(SparkSession.builder.appName(f"meterwise-{args.command}").getOrCreate())
     if args.command == "job":
@@ -64,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(20, truncate=False)
         return 0
+    if args.start is None:
+        jobs.reports_to_today(spark, args.source, output=args.output, snapshot=args.snapshot).show(20, truncate=False)
+        return 0
     staged = jobs.warehouse_snapshot_stage(spark, args.source, args.snapshot)
     staged.show(truncate=False)
     for name in EXPORTS:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.periods import Periods, as_date, date_lit, ts_lit
-from meterwise.operators import ad_spend, entitlements, quality, resources, usage
+from meterwise.operators import ad_spend, entitlements, existing, quality, resources, usage
 from meterwise.plans import exports, reports
 from meterwise.schemas import TABLES
 from meterwise.session import run_dir
@@ -363,6 +363,13 @@ def midnight_stamp_coverage(spark: SparkSession, location: str, start=None, end=
     return resources.midnight_stamp_coverage(t["account_integration"], t["account_integration_profiles"], t["org_resource"], *_resource_window(start, end))
 
 
+def resources_existing_daily(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
+    """Per day, organization and measure, what exists beside what the daily snapshot reports."""
+    names = ("organization_members", "account_integration", "account_integration_profiles", "ad_entity", "org_resource")
+    t = _load(spark, location, names)
+    return existing.resources_existing_daily(*[t[n] for n in names], *_resource_window(start, end))
+
+
 def resource_cap_overage_daily(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Per day, organizations whose reported resources exceed their plan caps."""
     return reports.resource_cap_overage_daily(_load(spark, location, RESOURCE_TABLES), *_resource_window(start, end))
@@ -427,6 +434,13 @@ def org_resource_daily_export(spark: SparkSession, location: str, start=None, en
     return exports.org_resource_daily_export(tables, *_resource_window(start, end), output or run_dir(spark, "exports"))
 
 
+def reports_to_today(spark: SparkSession, location: str, today=None, output: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Stage one snapshot and write all four reports from it, up to ``today``; lists the files."""
+    staged = snapshot or run_dir(spark, "snapshot")
+    warehouse_snapshot_stage(spark, location, staged)
+    return exports.reports_to_today(load_tables(spark, staged, TABLES), today or dt.date.today(), output or run_dir(spark, "exports"))
+
+
 def billing_entity_ad_late_refresh(spark: SparkSession, location: str, start=None, end=None, cutoff: str = LATE_CUTOFF, output: str | None = None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
     """Rewrite only the daily billing files of days that received facts after ``cutoff``."""
     tables = _load(spark, location, AD_TABLES)
@@ -448,7 +462,7 @@ def sql_params(name: str) -> dict[str, str]:
           "billing_entity_ad_late_refresh", "billing_entity_ad_stream"}
     resource = {"integration_counts", "ad_account_counts", "automation_counts", "seller_vendor_counts",
                 "keyword_counts", "non_free_keyword_counts", "rulebook_counts", "dashboard_counts", "orgs_as_of",
-                "midnight_stamp_coverage", "resource_cap_overage_daily", "org_resource_daily_export",
+                "midnight_stamp_coverage", "resource_cap_overage_daily", "resources_existing_daily", "org_resource_daily_export",
                 "automation_counts_stream"}
     kind = kinds.get(name) or ("ad_days" if name in ad else "resource_days" if name in resource else "months")
     start, end = WINDOWS[kind]

@@ -25,16 +25,17 @@ COST = "cost__sum"
 def qualifying_links(account_integration: DataFrame, account_integration_profiles: DataFrame) -> DataFrame:
     """Link rows with status and selected status exactly 'active' on an integration with active_int = 1.
 
-    Rows are not deduplicated: ``organization_id, profile_id, link_updated_at`` per link row.
+    Rows are not deduplicated: ``organization_id, profile_id, link_updated_at,
+    integration_created_at`` per link row.
     """
     integrations = account_integration.where(F.col("active_int") == 1).select(
-        F.col("id").alias("account_integration_id"), "organization_id"
+        F.col("id").alias("account_integration_id"), "organization_id", F.col("created_at").alias("integration_created_at")
     )
     links = account_integration_profiles.where(
         (F.col("status") == F.lit("active")) & (F.col("selected_status") == F.lit("active"))
     ).select("account_integration_id", "profile_id", F.col("updated_at").alias("link_updated_at"))
     return links.join(integrations, "account_integration_id", "inner").select(
-        "organization_id", "profile_id", "link_updated_at"
+        "organization_id", "profile_id", "link_updated_at", "integration_created_at"
     )
 
 

@@ -219,7 +219,12 @@ def org_resource_daily_metrics(org_resource: DataFrame, start, end) -> DataFrame
     ).withColumn(
         "day", F.when(kind == F.lit("sov_keyword_subscription"), F.col("updated_date")).otherwise(stamped_day)
     ).where(F.col("day").between(date_lit(first), date_lit(last)))
+    return resource_metrics(rows)
 
+
+def resource_metrics(rows: DataFrame) -> DataFrame:
+    """The organization resource counts per ``day`` and organization, for rows that carry their day."""
+    kind = F.col("resource_type")
     is_task = kind == F.lit("automation_task")
     is_seller = (kind == F.lit("seller_central_integration")) & F.col("seller_central_account_id").isNotNull()
     is_keyword = kind == F.lit("sov_keyword_subscription")

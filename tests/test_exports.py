@@ -82,3 +82,13 @@ def test_export_round_trips_dirty_names(spark, data_root, tmp_path):
             return str(v)
 
         assert parsed[1:] == [[text(v) for v in r] for r in want]
+
+
+def test_all_reports_up_to_a_day_list_their_files(spark, data_root, tmp_path):
+    listed = jobs.reports_to_today(spark, str(data_root / "sf0.001"), today="2024-01-03", output=str(tmp_path)).collect()
+    found = sorted(str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.csv"))
+    assert sorted(r.file for r in listed) == found
+    assert {name: sum(r.report == name for r in listed) for name in {r.report for r in listed}} == {
+        "asin_usage_daily": 3, "org_resource_daily": 3, "billing_entity_ad_daily": 368, "asin_usage_monthly": 12}
+    for r in listed:
+        assert (tmp_path / r.file).read_bytes().count(b"\r\n") - 1 == r.rows_written
