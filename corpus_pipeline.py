@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.mixing import mix_sources
-from meterwise.llm.near_copies import near_copy_groups
+from meterwise.llm.near_copies import first_near_copies
 from meterwise.llm.phrase_index import build_index, find_items
 from meterwise.llm.quality_rules import base_failed, learn_rules, text_statistics, verdict
 from meterwise.llm.queries import TOKENIZER, is_contaminated
@@ -27,10 +27,14 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    groups = near_copy_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    """Keep one row of each group of near-copies, the one with the smallest id.
+
+    Rows are told apart by their place in the files they are read from, as ids may repeat or be null.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    first = first_near_copies(docs, place)
+    placed = docs.select("*", place.alias("place"))
+    return placed.join(first, placed["place"] == first["key"], "left_semi").drop("place")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

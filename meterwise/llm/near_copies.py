@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.arrays import binaries, slices, spread, text_bytes, word_spans
@@ -35,13 +35,8 @@ def near_copy_groups(
     null has a null ``component_id``.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    prints = stored(
-        rows.mapInArrow(lambda batches: _fingerprints(batches, shingle), "doc_id long, print long"), "fingerprints"
-    )
-    different = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
-    links = linked_fingerprints(different.select("print"), radius)
-    roots = smallest_reachable(links, "left", "right").withColumnsRenamed({"node": "print"})
-    grouped = different.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    prints = stored(_printed(rows, shingle), "fingerprints")
+    grouped = _grouped(prints.groupBy("print").agg(F.min("doc_id").alias("first")), radius)
     firsts = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.select("print", "root").join(firsts, "root").select("print", "component_id")
     return prints.join(named, "print").select(
@@ -49,6 +44,36 @@ def near_copy_groups(
     )
 
 
+def first_near_copies(
+    documents: DataFrame, key: Column, shingle: int = 3, radius: int = 3, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The ``key`` of one row from each group that :func:`near_copy_groups` finds.
+
+    It is the row with the smallest id, a null id coming last, and of those the one with the smallest
+    key. Keys must differ between rows, also between repeated ones.
+    """
+    rows = documents.select(
+        F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).cast("long").alias("id"), key.alias("key")).alias("doc_id"),
+        F.col(text).cast("string").alias("text"),
+    )
+    firsts = _printed(rows, shingle).groupBy("print").agg(F.min("doc_id").alias("first"))
+    return _grouped(firsts, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+
+
+def _printed(rows: DataFrame, shingle: int) -> DataFrame:
+    """The fingerprint of each text as ``print``, beside its ``doc_id``."""
+    schema = rows.select("doc_id", F.lit(0).cast("long").alias("print")).schema
+    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle), schema)
+
+
+def _grouped(different: DataFrame, radius: int) -> DataFrame:
+    """Add the ``root`` of its group to each different fingerprint."""
+    different = stored(different, "fingerprints")
+    links = linked_fingerprints(different.select("print"), radius)
+    roots = smallest_reachable(links, "left", "right").withColumnsRenamed({"node": "print"})
+    return different.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = [

@@ -1,0 +1,23 @@
+"""Stages of the corpus pipeline on tables with repeated rows and missing ids."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijklmnop") * 3 + str(rng.randrange(99)) for _ in range(300)) for _ in range(5)]
+    near = texts[0] + " end"
+    rows = [  # invented texts
+        (7, texts[0]), (7, texts[0]), (None, near), (3, near), (3, near),
+        (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]),
+    ]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    kept = corpus_pipeline.near_copies(spark, spark.read.parquet(path), "")
+    assert kept.columns == ["doc_id", "text"]
+    want = [(3, near), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
