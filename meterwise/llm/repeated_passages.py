@@ -3,7 +3,7 @@ parsing."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from meterwise.llm.arrays import RunHashes, spread, text_bytes, word_spans
 from meterwise.llm.shared_windows import Comparison, remove_later_windows, removed_runs
+from meterwise.llm.suffix_array import common_prefixes, suffix_array
 
 
 def remove_repeated_passages(
@@ -51,52 +52,65 @@ def factors_of_earlier(codes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray,
         return seen
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     windows = spread(starts, np.maximum(sizes.astype(np.int64) - length + 1, 0))
-    names, name_of, counts = np.unique(
+    _, name_of, counts = np.unique(
         RunHashes(codes).of(windows, windows + length), return_inverse=True, return_counts=True
     )
-    name_at = np.full(len(codes), -1, np.int64)
-    shared = counts[name_of] > 1
-    name_at[windows[shared]] = name_of[shared]
-    has_shared = np.add.reduceat(name_at >= 0, starts) > 0
-
-    reference: dict[int, list[tuple[int, ...]]] = {}
-    waiting: list[tuple[int, tuple[int, ...]]] = []
-    document = None
-    for block in np.argsort(firsts, kind="stable"):
-        if not has_shared[block]:
-            continue
-        if firsts[block] != document:
-            document = firsts[block]
-            for name, rest in waiting:
-                insort(reference.setdefault(name, []), rest)
-            waiting = []
-        begin, size = int(starts[block]), int(sizes[block])
-        words = codes[begin : begin + size].tolist()
-        at = name_at[begin : begin + size - length + 1].tolist()
-        position = 0
-        while position < len(at):
-            known = reference.get(at[position])
-            if known is None:
-                position += 1
-                continue
-            more = _longest_match(tuple(words[position + length :]), known)
-            seen[begin + position : begin + position + more + 1] = True
-            position += more + 1
-        waiting += [(name, tuple(words[k + length :])) for k, name in enumerate(at) if name >= 0]
+    shared = np.zeros(len(codes), bool)
+    shared[windows[counts[name_of] > 1]] = True
+    blocks = np.flatnonzero(np.logical_or.reduceat(shared, starts))
+    if not len(blocks):
+        return seen
+    at = spread(starts[blocks], sizes[blocks])
+    matches = _longest_matches(codes[at], sizes[blocks], firsts[blocks], length)
+    matched = np.flatnonzero(matches >= length)
+    begins, nexts = matched.tolist(), (matched + matches[matched] - length + 1).tolist()
+    factor = 0
+    while factor < len(begins):
+        seen[at[begins[factor] : nexts[factor]]] = True
+        factor = bisect_left(begins, nexts[factor], factor + 1)
     return seen
 
 
-def _longest_match(words: tuple[int, ...], known: list[tuple[int, ...]]) -> int:
-    """How many words from the start agree with any of the sorted sequences."""
-    place, longest = bisect_left(known, words), 0
-    for other in known[max(place - 1, 0) : place + 1]:
-        agree = 0
-        for mine, theirs in zip(words, other, strict=False):
-            if mine != theirs:
-                break
-            agree += 1
-        longest = max(longest, agree)
-    return longest
+def _longest_matches(codes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
+    """By position: how many words from there to the end of the block a block of a smaller document
+    has too. Only matches of ``length`` words or more are found.
+
+    Among the sorted suffixes, the longest match is the nearest one of a smaller document, on either
+    side. That takes a few numbers for each word, however often a text repeats itself.
+    """
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    left = np.repeat(np.cumsum(sizes, dtype=np.int64), sizes) - np.arange(len(codes))
+    text = np.ones(len(codes) + len(sizes) + 1, np.int32)
+    text[-1] = 0
+    position = np.arange(len(codes)) + block
+    text[position] = np.unique(codes, return_inverse=True)[1] + 2
+    array = suffix_array(text)
+    shared = common_prefixes(text, array)[array]
+    document = np.full(len(text), np.iinfo(np.int64).max)
+    document[position[left >= length]] = firsts[block[left >= length]]
+    document = document[array]
+    starts = np.flatnonzero(shared < length)
+    shared[starts] = 0
+    differ = np.minimum.reduceat(document, starts) < np.maximum.reduceat(document, starts)
+    chosen = np.flatnonzero(np.repeat(differ, np.diff(starts, append=len(array))))
+    documents, prefixes = document[chosen].tolist(), shared[chosen].tolist()
+    before = _shared_with_smaller(documents, prefixes)
+    after = _shared_with_smaller(documents[::-1], [*prefixes, 0][:0:-1])[::-1]
+    longest = np.zeros(len(text), np.int64)
+    longest[array[chosen]] = np.maximum(before, after)
+    return np.minimum(longest[position], left)
+
+
+def _shared_with_smaller(documents: list[int], prefixes: list[int]) -> list[int]:
+    """For each suffix, the prefix it shares with the last one before it of a smaller document, given
+    those that neighbours share."""
+    found, smaller = [], []
+    for document, prefix in zip(documents, prefixes, strict=True):
+        while smaller and smaller[-1][0] >= document:
+            prefix = min(prefix, smaller.pop()[1])
+        found.append(prefix if smaller else 0)
+        smaller.append((document, prefix))
+    return found
 
 
 def _word_codes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

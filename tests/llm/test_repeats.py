@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from meterwise.llm import shared_windows
-from meterwise.llm.repeated_passages import remove_repeated_passages
+from meterwise.llm.repeated_passages import factors_of_earlier, remove_repeated_passages
 from meterwise.llm.repeated_strings import remove_repeated_strings
 from meterwise.llm.suffix_array import common_prefixes, suffix_array
 
@@ -85,6 +86,17 @@ def test_empty_table_and_missing_ids(spark, remove):
     assert removed == [(5, False), (5, False), (99, True)]
 
 
+def test_a_text_that_repeats_one_line_takes_little_memory():
+    line = np.random.default_rng(1).integers(1, 2**63, 26, dtype=np.uint64)
+    codes, sizes = np.tile(line, 400), np.array([26 * 100, 26 * 300])
+    tracemalloc.start()
+    seen = factors_of_earlier(codes, sizes, np.array([1, 2]), 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(seen).tolist() == list(range(26 * 100, 26 * 400 - 49))
+    assert most < 1000 * len(codes)
+
+
 def test_suffix_arrays_match_sorting():
     rng = np.random.default_rng(0)
     for _ in range(300):
