@@ -13,18 +13,23 @@ mostly share one, so a document falls into stretches of windows with one anchor
    contains it, and else which of its windows smaller documents have.
 4. The chunk turns the answers into removed runs of its documents.
 
-A hash only decides what is compared or which equal strings are sent once; its 64 bits make a wrong
-match as unlikely as a disk error. A passage that a third of all documents share reaches its shard
-once per chunk, not once per document.
+A passage that many documents share gives each its own stretch, because stretches reach into what
+surrounds it. For anchors with many different stretches, chunks therefore send the hashes of single
+windows with their smallest documents. Spark finds the smallest of all for each window, so that such an
+anchor is spread over many tasks.
+
+Elsewhere, a hash only decides what is compared or which equal strings are sent once. Its 64 bits make
+a wrong match as unlikely as a disk error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from meterwise.llm.storage import stored
 #: Text in a chunk, and symbols that are hashed or compared at a time.
 CHUNK_BYTES = 3 << 20
 PIECE = 1 << 20
+#: Different stretches of an anchor, summed over chunks, that one shard compares at most.
+MOST_STRETCHES = 4096
 
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -67,12 +74,14 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, -(-total // CHUNK_BYTES))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
-    by_chunk = rows.groupBy("chunk")
+    by_chunk, most = rows.groupBy("chunk"), MOST_STRETCHES
 
     asked = by_chunk.applyInArrow(
-        lambda table: _ask(table, how, chunks), "chunk long, shard long, anchors binary"
+        lambda table: _ask(table, how, chunks), "chunk long, shard long, anchors binary, more binary"
+    )
+    known = asked.groupBy("shard").applyInArrow(
+        lambda table: _tell_repeated(table, most), "chunk long, shard long, repeated binary, common binary"
     )
-    known = asked.groupBy("shard").applyInArrow(_tell_repeated, "chunk long, shard long, repeated binary")
     sent = stored(
         by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(
             lambda table, answers: _send(table, answers, how, chunks), _SENT
@@ -80,12 +89,20 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
         "shared-windows",
     )
     answers = (
-        sent.select("chunk", "shard", "symbols", "sizes", "firsts")
+        sent.where("shard is not null")
+        .select("chunk", "shard", "symbols", "sizes", "firsts")
         .groupBy("shard")
         .applyInArrow(lambda table: _judge(table, how), "chunk long, shard long, whole binary, earlier binary")
     )
-    uses = sent.select("chunk", "shard", "sizes", "used", "used_at")
-    both = uses.unionByName(answers, allowMissingColumns=True)
+    windows = (
+        sent.where("shard is null")
+        .select("chunk", "windows", "lowest")
+        .mapInArrow(_each_window, "chunk long, window long, low long")
+    )
+    least = windows.groupBy("window").agg(F.min("low").alias("least"))
+    smaller = windows.join(least, "window").where("least < low").select("chunk", "window", "least")
+    uses = sent.select("chunk", "shard", "sizes", "used", "used_at", "windows", "lowest")
+    both = uses.unionByName(answers, allowMissingColumns=True).unionByName(smaller, allowMissingColumns=True)
     return by_chunk.cogroup(both.groupBy("chunk")).applyInArrow(
         lambda table, found: _rewrite(table, found, how), f"doc_id long, {how.columns}"
     )
@@ -93,7 +110,7 @@ def remove_later_windows(documents: DataFrame, how: Comparison, doc_id: str, tex
 
 _SENT = (
     "chunk long, shard long, symbols binary, sizes binary, firsts binary, "
-    "used binary, used_at binary"
+    "used binary, used_at binary, windows binary, lowest binary"
 )
 
 
@@ -152,7 +169,8 @@ def _dealt(anchors: np.ndarray, shards: int):
 def _ask(table: pa.Table, how: Comparison, shards: int) -> pa.Table:
     table, _ = _in_order(table)
     symbols, offsets, *_ = how.split(table["text"])
-    anchors = np.unique(_stretches(symbols, offsets, how)[0])
+    anchors, _, _, contents = _stretches(symbols, offsets, how)
+    anchors, different = np.unique(anchors[np.unique(contents, return_index=True)[1]], return_counts=True)
     dealt, (_, names) = _dealt(anchors, shards), _shards(anchors, shards)
     chunk = table["chunk"][0].as_py()
     return pa.table(
@@ -160,6 +178,7 @@ def _ask(table: pa.Table, how: Comparison, shards: int) -> pa.Table:
             "chunk": pa.array([chunk] * len(dealt), pa.int64()),
             "shard": pa.array([shard for shard, _ in dealt], pa.int64()),
             "anchors": binaries([names[part] for _, part in dealt]),
+            "more": binaries([np.repeat(names[part], different[part] - 1) for _, part in dealt]),
         }
     )
 
@@ -172,15 +191,23 @@ def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([np.zeros(0, kind), *parts]), offsets
 
 
-def _tell_repeated(table: pa.Table) -> pa.Table:
-    """Which anchors several chunks ask about; each asks about an anchor once."""
+def _tell_repeated(table: pa.Table, most: int) -> pa.Table:
+    """Which anchors several chunks ask about, and the places of those with over ``most`` different
+    stretches. Each chunk asks about an anchor once, and names it again for each further stretch."""
     anchors, offsets = _joined(table["anchors"], np.uint32)
     order = np.argsort(anchors)
     same = np.flatnonzero(anchors[order][1:] == anchors[order][:-1])
     repeated = np.zeros(len(anchors), bool)
     repeated[order[same]] = repeated[order[same + 1]] = True
     bits = [np.packbits(part) for part in np.split(repeated, offsets[1:-1])]
-    return table.select(["chunk", "shard"]).append_column("repeated", binaries(bits))
+    names, counts = np.unique(np.append(anchors, _joined(table["more"], np.uint32)[0]), return_counts=True)
+    common = np.isin(anchors, names[counts > most])
+    places = [np.flatnonzero(part).astype(np.int32) for part in np.split(common, offsets[1:-1])]
+    return (
+        table.select(["chunk", "shard"])
+        .append_column("repeated", binaries(bits))
+        .append_column("common", binaries(places))
+    )
 
 
 def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> pa.Table:
@@ -188,16 +215,18 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
     symbols, offsets, *_ = how.split(table["text"])
     anchors, starts, counts, contents = _stretches(symbols, offsets, how)
     names, name_of = np.unique(anchors, return_inverse=True)
-    elsewhere = np.zeros(len(names), bool)
+    elsewhere, common = np.zeros(len(names), bool), np.zeros(len(names), bool)
     bits = dict(zip(answers["shard"].to_pylist(), answers["repeated"], strict=True))
+    places = dict(zip(answers["shard"].to_pylist(), answers["common"], strict=True))
     for shard, part in _dealt(names, shards):
         packed = np.frombuffer(bits[shard].as_buffer(), np.uint8)
         elsewhere[part] = np.unpackbits(packed, count=len(part))
+        common[part[np.frombuffer(places[shard].as_buffer(), np.int32)]] = True
     document = np.searchsorted(offsets, starts, "right") - 1
     lowest, highest = np.full(len(names), len(ids)), np.full(len(names), -1)
     np.minimum.at(lowest, name_of, document)
     np.maximum.at(highest, name_of, document)
-    keep = np.flatnonzero((elsewhere | (lowest < highest))[name_of])
+    keep = np.flatnonzero(((elsewhere | (lowest < highest)) & ~common)[name_of])
 
     _, first_use, use_of = np.unique(contents[keep], return_index=True, return_inverse=True)
     different = keep[first_use]
@@ -215,16 +244,36 @@ def _send(table: pa.Table, answers: pa.Table, how: Comparison, shards: int) -> p
         columns["firsts"].append(ids[document[chosen]])
         columns["used"].append(use_counts[part].astype(np.int32))
         columns["used_at"].append(starts[uses].astype(np.uint32))
-    chunk = table["chunk"][0].as_py()
+    in_common = common[name_of]
+    single = spread(starts[in_common], counts[in_common])
+    if len(single):
+        hashes = RunHashes(symbols).of(single, single + how.length).view(np.int64)
+        windows, first = np.unique(hashes, return_index=True)
+        columns["shard"].append(None)
+        for name in ("symbols", "sizes", "firsts", "used", "used_at"):
+            columns[name].append(windows[:0])
+    rows = len(columns["shard"])
+    alone = [windows, ids[np.searchsorted(offsets, single[first], "right") - 1]] if len(single) else []
+    none = [np.zeros(0, np.int64)] * (rows - bool(alone))
     return pa.table(
         {
-            "chunk": pa.array([chunk] * len(columns["shard"]), pa.int64()),
+            "chunk": pa.array([table["chunk"][0].as_py()] * rows, pa.int64()),
             "shard": pa.array(columns.pop("shard"), pa.int64()),
             **{name: binaries(parts) for name, parts in columns.items()},
+            "windows": binaries(none + alone[:1]),
+            "lowest": binaries(none + alone[1:]),
         }
     )
 
 
+def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk, windows, lowest in zip(*batch.columns, strict=True):
+            windows, lowest = (np.frombuffer(column.as_buffer(), np.int64) for column in (windows, lowest))
+            chunks = np.full(len(windows), chunk.as_py())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (chunks, windows, lowest))], ["chunk", "window", "low"])
+
+
 def _judge(table: pa.Table, how: Comparison) -> pa.Table:
     """For each stretch: whether a document smaller than the chunk's first one has it whole, and
     which of its windows documents have that are smaller than all that have it whole.
@@ -275,7 +324,10 @@ def _rewrite(table: pa.Table, found: pa.Table, how: Comparison) -> pa.Table:
     symbols, offsets = split[:2]
     change = np.zeros(len(symbols) + 1, np.int64)
     halves: dict[int, dict] = {}
-    for row in found.to_pylist():
+    single = _later_windows(found, symbols, offsets, ids, how)
+    np.add.at(change, single, 1)
+    np.add.at(change, single + how.length, -1)
+    for row in found.filter(pc.is_valid(found["shard"])).to_pylist():
         halves.setdefault(row["shard"], {}).update({k: v for k, v in row.items() if v is not None})
     for row in halves.values():
         sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
@@ -297,6 +349,22 @@ def _rewrite(table: pa.Table, found: pa.Table, how: Comparison) -> pa.Table:
     return pa.table({"doc_id": table["doc_id"], **how.finish(table["text"], split, removed)})
 
 
+def _later_windows(found: pa.Table, symbols: np.ndarray, offsets: np.ndarray, ids: np.ndarray, how: Comparison) -> np.ndarray:
+    """Where windows start that were sent one by one and that a smaller document has."""
+    sent = found.filter(pc.and_(pc.is_null(found["shard"]), pc.is_valid(found["windows"])))
+    windows, lowest = _joined(sent["windows"], np.int64)[0], _joined(sent["lowest"], np.int64)[0].copy()
+    if not len(windows):
+        return windows
+    smaller = found.filter(pc.is_valid(found["window"]))
+    lowest[np.searchsorted(windows, smaller["window"].to_numpy())] = smaller["least"].to_numpy()
+    sizes = np.diff(offsets)
+    at = spread(offsets[:-1], np.maximum(sizes - how.length + 1, 0))
+    hashes = RunHashes(symbols).of(at, at + how.length).view(np.int64)
+    place = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
+    user = np.repeat(ids, np.maximum(sizes - how.length + 1, 0))
+    return at[(windows[place] == hashes) & (lowest[place] < user)]
+
+
 def removed_runs(removed: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Removed symbols of each document, and its longest runs of them, from its own start on."""
     edge = np.zeros(len(removed) + 1, bool)

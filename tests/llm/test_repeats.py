@@ -86,6 +86,27 @@ def test_empty_table_and_missing_ids(spark, remove):
     assert removed == [(5, False), (5, False), (99, True)]
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_strings, remove_repeated_passages])
+def test_a_common_line_is_not_gathered_in_one_place(spark, monkeypatch, remove):
+    rng, tables = random.Random(6), []
+    line = " ".join(f"l{n}" for n in range(12))
+    words = [(n, [*(f"a{rng.random()}" for _ in range(9)), *line.split(), f"b{n}"]) for n in range(300)]
+    frame = spark.createDataFrame([(n, " ".join(text)) for n, text in words], "doc_id long, text string")
+    monkeypatch.setattr(shared_windows, "MOST_STRETCHES", 20, raising=False)
+    store = shared_windows.stored
+    monkeypatch.setattr(shared_windows, "stored", lambda *given: tables.append(store(*given)) or tables[-1])
+    length = 10 if remove is remove_repeated_passages else 30
+    got = {row.doc_id: row.kept for row in remove(frame, length).collect()}
+    if remove is remove_repeated_passages:
+        want = {number: " ".join(kept) for number, kept in _without_later_windows(words, length).items()}
+    else:
+        texts = [(number, " ".join(text).encode()) for number, text in words]
+        want = {number: bytes(kept) for number, kept in _without_later_windows(texts, length).items()}
+    assert got == want
+    sizes = tables[0].where("shard is not null").selectExpr("shard", "length(sizes) / 4 as n").groupBy("shard").sum("n")
+    assert max((row[1] for row in sizes.collect()), default=0) < 100
+
+
 def test_a_text_that_repeats_one_line_takes_little_memory():
     line = np.random.default_rng(1).integers(1, 2**63, 26, dtype=np.uint64)
     codes, sizes = np.tile(line, 400), np.array([26 * 100, 26 * 300])
