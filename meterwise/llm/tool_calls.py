@@ -15,10 +15,12 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFram
 
     - ``calls``: ``conv_id``, ``call_id``, ``after`` (the call whose result it uses, or null),
       ``tool`` and ``arguments`` (JSON).
-    - ``results``: ``call_id`` and ``content``.
+    - ``results``: ``conv_id``, ``call_id`` and ``content``.
     - ``parameters``: ``tool``, ``name``, ``type`` (string, integer, number, boolean, array or
       object) and ``required``.
 
+    Ids name calls within their conversation, so others may use the same ones.
+
     Returns a row for each pair of a call and a result, and for each call without one: ``conv_id``,
     ``call_id``, ``level``, ``problems`` (sorted) and ``message``. A call's level is one more than
     that of the call it follows, so sorting by ``level`` and ``call_id`` puts calls after what they
@@ -35,10 +37,14 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFram
         F.map_from_entries(F.collect_set(F.struct("name", F.lower("type")))).alias("types"),
         F.collect_set(F.when(F.col("required"), F.col("name"))).alias("needed"),
     )
-    results = results.select(F.col("call_id").alias("answered"), F.col("content"))
+    results = results.select(F.col("conv_id").alias("answered_in"), F.col("call_id").alias("answered"), F.col("content"))
     linked = (
-        calls.join(levels, calls["call_id"] == levels["node"], "left")
-        .join(results, calls["call_id"] == results["answered"], "left")
+        calls.join(levels, (calls["call_id"] == levels["node"]) & calls["conv_id"].eqNullSafe(levels["conv"]), "left")
+        .join(
+            results,
+            (calls["call_id"] == results["answered"]) & calls["conv_id"].eqNullSafe(results["answered_in"]),
+            "left",
+        )
         .join(schemas, F.col("tool") == F.col("known_tool"), "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("given", F.try_variant_get("parsed", "$", "map<string, variant>"))
@@ -105,14 +111,21 @@ def _fits(found: Column, wanted: Column) -> Column:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``node``, ``level`` and ``unknown`` (follows a call that isn't there) of each call id.
+    """``conv``, ``node``, ``level`` and ``unknown`` (follows a call that isn't there) of each call id
+    of a conversation.
 
     Each round doubles how far every call looks back, so a chain of a million calls takes twenty.
     """
-    nodes = calls.where("call_id is not null").groupBy(F.col("call_id").alias("node")).agg(F.min("after").alias("up"))
-    there = nodes.select(F.col("node").alias("parent"))
+    nodes = (
+        calls.where("call_id is not null")
+        .groupBy(F.col("conv_id").alias("conv"), F.col("call_id").alias("node"))
+        .agg(F.min("after").alias("up"))
+    )
+    there = nodes.select(F.col("conv").alias("parent_conv"), F.col("node").alias("parent"))
+    known = (nodes["up"] == there["parent"]) & nodes["conv"].eqNullSafe(there["parent_conv"])
     state = stored(
-        nodes.join(there, nodes["up"] == there["parent"], "left").select(
+        nodes.join(there, known, "left").select(
+            "conv",
             "node",
             F.col("parent").alias("up"),
             F.col("parent").isNotNull().cast("long").alias("level"),
@@ -123,11 +136,13 @@ def call_levels(calls: DataFrame) -> DataFrame:
     for _ in range(math.ceil(math.log2(state.count() + 2)) + 1):
         if state.where("up is not null").isEmpty():
             break
-        above = state.select(F.col("node").alias("at"), F.col("up").alias("next"), F.col("level").alias("more"))
+        above = state.select(
+            F.col("conv").alias("at_conv"), F.col("node").alias("at"), F.col("up").alias("next"), F.col("level").alias("more")
+        )
         state = stored(
-            state.join(above, state["up"] == above["at"], "left").select(
-                "node", F.col("next").alias("up"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"), "unknown"
+            state.join(above, (state["up"] == above["at"]) & state["conv"].eqNullSafe(above["at_conv"]), "left").select(
+                "conv", "node", F.col("next").alias("up"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"), "unknown"
             ),
             "tool-calls",
         )
-    return state.select("node", F.when(F.col("up").isNull(), F.col("level")).alias("level"), "unknown")
+    return state.select("conv", "node", F.when(F.col("up").isNull(), F.col("level")).alias("level"), "unknown")

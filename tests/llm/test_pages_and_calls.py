@@ -52,7 +52,9 @@ def test_calls(spark):
     ]
     got = format_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, after string, tool string, arguments string"),
-        spark.createDataFrame([("a", "r1"), ("b", None), ("f", "x"), ("f", "y"), (None, "z")], "call_id string, content string"),
+        spark.createDataFrame(
+            [(1, "a", "r1"), (1, "b", None), (2, "f", "x"), (2, "f", "y"), (3, None, "z")], "conv_id long, call_id string, content string"
+        ),
         spark.createDataFrame(
             [("find", "query", "string", True), ("find", "limit", "integer", False)], "tool string, name string, type string, required boolean"
         ),
@@ -75,7 +77,24 @@ def test_calls(spark):
 def test_long_chains_and_empty_tables(spark):
     schema = "conv_id long, call_id long, after long, tool string, arguments string"
     calls = spark.createDataFrame([(1, k, k - 1 if k else None, "t", "{}") for k in range(70)], schema)
-    results = spark.createDataFrame([], "call_id long, content string")
+    results = spark.createDataFrame([], "conv_id long, call_id long, content string")
     parameters = spark.createDataFrame([], "tool string, name string, type string, required boolean")
     assert sorted((r.call_id, r.level) for r in format_tool_calls(calls, results, parameters).collect()) == [(k, k) for k in range(70)]
     assert format_tool_calls(calls.limit(0), results, parameters).count() == 0
+
+
+def test_conversations_that_use_the_same_ids(spark):
+    calls = [(1, "call_1", None), (1, "call_2", "call_1"), (2, "call_1", "call_2"), (None, "call_1", None)]  # invented calls
+    results = [(1, "call_1", "one"), (2, "call_1", "two"), (None, "call_1", "none"), (3, "call_2", "other")]
+    got = format_tool_calls(
+        spark.createDataFrame([(*call, "t", "{}") for call in calls], "conv_id long, call_id string, after string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+        spark.createDataFrame([], "tool string, name string, type string, required boolean"),
+    ).collect()
+    found = {(r.conv_id, r.call_id): (r.level, json.loads(r.message)["result"], "unknown call" in r.problems) for r in got}
+    assert len(got) == 4 and found == {
+        (1, "call_1"): (0, "one", False),
+        (1, "call_2"): (1, None, False),
+        (2, "call_1"): (0, "two", True),
+        (None, "call_1"): (0, "none", False),
+    }
