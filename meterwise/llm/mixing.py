@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.arrays import slices, text_bytes, word_spans
 from meterwise.llm.storage import stored
 
-#: Classes of the drawing order; only the class in which a source's draw ends is sorted.
+#: Classes of the drawing order; only those from where a source is nearly full are sorted.
 CLASSES = 4096
+#: Documents of a source that are gone through one by one at a time, and the rest of their class.
+AT_A_TIME = 4096
 
 
 def mix_sources(
@@ -28,9 +31,9 @@ def mix_sources(
     the excess is shared by the others.
 
     Each document is due target / source size copies. The whole part is certain. The fraction is the
-    odds of inclusion for one more: documents are ranked by random odds divided by these, and taken
-    while their sizes fit what the source still lacks. The last place goes to the document whose
-    size fits the rest best. The random odds are a hash of the id, so reruns agree, and repeated
+    odds of inclusion for one more: documents are ranked by random odds divided by these, and each is
+    taken if its size fits what the source still lacks then; those that don't fit are passed over.
+    The last place goes to the document whose size fits the rest best. The random odds are a hash of the id, so reruns agree, and repeated
     rows share their draw.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
@@ -47,11 +50,13 @@ def mix_sources(
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col("due") - F.floor("due")
     odds = draw / (1 - draw) * (1 - chance) / chance
-    ranked = (
+    ranked = stored(
         sized.join(targets, sized["source"].eqNullSafe(targets["of"]))
         .withColumn("due", F.when(F.col("source_size") > 0, due).otherwise(0.0))
         .withColumn("place", F.when(chance > 0, odds / (1 + odds)))
-        .withColumn("class", F.floor(F.col("place") * CLASSES))
+        .withColumn("class", F.when(chance > 0, F.floor(draw * CLASSES)))
+        .select("doc_id", "source", "size", "number", "source_size", "target", "due", "place", "class"),
+        "mixing",
     )
     taken, lacking = _first_places(ranked)
     fits = F.abs(F.col("size") - F.col("rest"))
@@ -103,50 +108,104 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most_copies: int)
 
 
 def _first_places(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Mark the documents drawn before their source is full, and say what each source lacks then.
+    """Mark the documents that are drawn, and say what each source lacks then.
 
-    Sizes are summed by class first, so that only the documents of one class in ``CLASSES`` are
-    sorted for each source.
+    Sizes are summed by class first. Classes that fit a source as a whole are taken without sorting,
+    except for documents larger than all it lacks. From the first class that doesn't fit, documents are gone
+    through one by one, until the source lacks less than any document left has.
     """
-    classes = stored(
-        ranked.groupBy("number", "class").agg(
-            F.sum("size").alias("words"),
-            F.first("target").alias("target"),
-            F.sum(F.floor("due") * F.col("size")).alias("certain"),
-        ),
-        "mixing",
-    )
-    wanted = classes.groupBy("number").agg((F.first("target") - F.sum("certain")).alias("wanted"))
+    certain = ranked.groupBy("number").agg((F.first("target") - F.sum(F.floor("due") * F.col("size"))).alias("wanted"))
+    wanted = stored(certain.select(F.col("number").alias("wants"), "wanted"), "mixing")
+    able = ranked.join(wanted, ranked["number"] == wanted["wants"]).where("class is not null and size <= wanted")
     order = Window.partitionBy("number").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
-        classes.where("class is not null")
+        able.groupBy("number", "class").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
         .withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
-        .join(wanted, "number")
         .where(F.col("before") + F.col("words") > F.col("wanted"))
         .groupBy("number")
         .agg(F.min(F.struct("class", "before", "wanted")).alias("end"))
-        .select(F.col("number").alias("ending"), "end.*")
-        .withColumnRenamed("class", "end_class")
-    )
-    joined = ranked.join(ends, ranked["number"] == ends["ending"], "left")
-    inside = Window.partitionBy("number", "doc_class").orderBy("place", "doc_id", "size")
-    last_class = joined.where(F.col("class") == F.col("end_class")).withColumn("doc_class", F.col("class"))
-    drawn = last_class.withColumn(
-        "taken", F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("wanted")
-    ).drop("doc_class")
-    rest = joined.where(~F.coalesce(F.col("class") == F.col("end_class"), F.lit(False))).withColumn(
-        "taken", F.coalesce(F.col("class") < F.coalesce("end_class", F.lit(CLASSES + 1)), F.lit(False))
     )
-    taken = stored(
-        drawn.unionByName(rest).select("doc_id", "source", "size", "number", "source_size", "target", "due", "place", "taken"),
+    state = stored(
+        ends.select(F.col("number").alias("of"), F.col("end.class").alias("start"), (F.col("end.wanted") - F.col("end.before")).alias("lacks")),
         "mixing",
     )
+    first = state.select(F.col("of").alias("ending"), F.col("start").alias("end_class"))
+    steps, drawn = [], []
+    while True:
+        fitting = _comes_nearer()
+        fits = ranked.join(state, ranked["number"] == state["of"]).where((F.col("class") >= F.col("start")) & fitting)
+        reach = (
+            fits.groupBy("number", "class").count()
+            .withColumn("earlier", F.coalesce(F.sum("count").over(order), F.lit(0)))
+            .where(F.col("earlier") < AT_A_TIME)
+            .groupBy(F.col("number").alias("reaching"))
+            .agg(F.max("class").alias("stop"))
+        )
+        step = stored(state.join(reach, state["of"] == reach["reaching"]).drop("reaching"), "mixing")
+        if step.isEmpty():
+            break
+        near = ranked.join(step, ranked["number"] == step["of"]).where(F.col("class").between(F.col("start"), F.col("stop")) & fitting)
+        schema = near.select(*ranked.columns, F.lit(True).alias("taken"), "lacks").schema
+        done = stored(near.groupBy("number").applyInArrow(_what_fits, schema), "mixing")
+        left = done.groupBy(F.col("number").alias("left_of")).agg(F.min("lacks").alias("left"))
+        state = stored(
+            step.join(left, step["of"] == left["left_of"]).select("of", (F.col("stop") + 1).alias("start"), F.col("left").alias("lacks")), "mixing"
+        )
+        steps.append(step)
+        drawn.append(done.drop("lacks"))
+    others = ranked
+    for step in steps:
+        seen = (others["number"] == step["of"]) & F.col("class").between(F.col("start"), F.col("stop"))
+        others = others.join(step, seen & _comes_nearer(), "left_anti")
+    early = F.col("class") < F.coalesce("end_class", F.lit(CLASSES))
+    others = (
+        others.join(wanted, others["number"] == wanted["wants"])
+        .join(first, others["number"] == first["ending"], "left")
+        .withColumn("taken", F.coalesce(early & (F.col("size") <= F.col("wanted")), F.lit(False)))
+        .select(*ranked.columns, "taken")
+    )
+    taken = stored(reduce(DataFrame.unionByName, drawn, others).drop("class"), "mixing")
     got = taken.groupBy("number").agg(
         (F.first("target") - F.sum((F.floor("due") + F.col("taken").cast("long")) * F.col("size"))).alias("rest")
     )
     return taken, got.select(F.col("number").alias("lacks"), "rest")
 
 
+def _comes_nearer() -> Column:
+    """Whether a document brings its source nearer to its target, perhaps beyond it."""
+    return (F.col("size") > 0) & (F.col("size") < 2 * F.col("lacks"))
+
+
+def _what_fits(table: pa.Table) -> pa.Table:
+    """Go through documents of one source by place, and take each that fits what is lacking then.
+
+    If something is lacking in the end, the draw may instead stop earlier and add one document more,
+    where that comes nearest to the target. ``lacks`` is what is lacking after all of them.
+    """
+    table = table.sort_by([(name, "ascending") for name in ("place", "doc_id", "size")])
+    sizes, lacking = table["size"].to_numpy(), table["lacks"][0].as_py()
+    taken, stops = np.zeros(len(sizes), bool), [(0, lacking)]
+    for at, size in enumerate(sizes.tolist()):
+        if size <= lacking:
+            taken[at] = True
+            lacking -= size
+            stops.append((at + 1, lacking))
+    best = (lacking, len(sizes), None, lacking)
+    for stop, lacked in reversed(stops if lacking > 0 else []):
+        off = np.abs(sizes - lacked)
+        off[:stop][taken[:stop]] = np.inf
+        last = int(off.argmin())
+        if off[last] < best[0]:
+            best = (off[last], stop, last, lacked - sizes[last])
+    _, stop, last, lacking = best
+    taken[stop:] = False
+    if last is not None:
+        taken[last] = True
+    names = ["doc_id", "source", "size", "number", "source_size", "target", "due", "place", "class"]
+    lacks = pa.array(np.full(len(sizes), lacking, np.float64))
+    return table.select(names).append_column("taken", pa.array(taken)).append_column("lacks", lacks)
+
+
 def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in slices(batch.column("text"), 4 << 20):

@@ -106,3 +106,12 @@ def test_mix_of_odd_tables(spark):
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     empty = mix_sources(spark.createDataFrame([(1, None, None), (2, "a", "")], schema)).collect()
     assert [(row["size"], row.target, row.taken) for row in empty] == [(0, 0.0, 0)] * 2
+
+
+def test_one_long_text_does_not_end_the_draw(spark):
+    sizes = {k: 5 for k in range(200)} | {k: 500 for k in range(200, 202)}
+    for seed in range(3):  # half of each source is wanted, of which a long text may leave out a part
+        rows = [(k, name, "w " * size) for name in "ab" for k, size in sizes.items()]
+        frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+        got = mix_sources(frame, weights=(1, 3), seed=seed).where("source = 'a'").collect()
+        assert abs(sum(row.taken for row in got) - got[0].target) <= 5
