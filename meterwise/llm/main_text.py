@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,7 +78,9 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract(html: str) -> str:
     """The main text of one page."""
     found = [(block, text) for block in blocks(html) if (text := block.text())]
-    labels = settle([judge(block, text) for block, text in found])
+    labels = []
+    for inside, part in groupby(found, lambda one: one[0].place == "article"):
+        labels += settle([judge(block, text) for block, text in part], GOOD if inside else BAD)
     return "\n\n".join(text for (_, text), label in zip(found, labels, strict=True) if label == GOOD)
 
 
@@ -126,41 +129,43 @@ def _move(open_elements: list[tuple[str, str | None]], name: str, ends: bool, at
 
 
 def judge(block: Block, text: str) -> str:
-    """First pass: label a block by where it stands, or by its links, length and stop words."""
+    """First pass: label a block by its links, length, stop words and place.
+
+    What stands in navigation, advertising and the like is never part of an article. Elsewhere, links
+    decide first. Long texts with stop words are good. Long ones without are nearly good, as lists of
+    names and languages without a list have none. In an article element, half the stop words do.
+    """
     links = block.linked / max(sum(map(len, block.parts)), 1)
     if block.place in ("never", "outside"):
         return BAD
-    if block.place == "article":
-        return BAD if links > 0.8 and len(text) < 200 else GOOD
-    if links > 0.2:
+    inside = block.place == "article"
+    if links > (0.5 if inside else 0.2):
         return BAD
     if len(text) < 70:
         return SHORT
     words = re.findall(r"[^\W\d_]+", text.lower())
     common = sum(word in STOP_WORDS for word in words) / max(len(words), 1)
-    if common >= 0.3:
-        return GOOD if len(text) > 200 else NEAR
-    return NEAR if common >= 0.2 else BAD
+    return GOOD if common >= (0.05 if inside else 0.1) else NEAR
 
 
-def settle(labels: list[str]) -> list[str]:
+def settle(labels: list[str], edge: str = BAD) -> list[str]:
     """Second pass: undecided blocks take the label of the nearest decided ones.
 
     If those before and after disagree, a nearly good block is good, and a short one follows the
-    nearer; the ends of a page, and a tie, count as bad.
+    nearer. What is around the blocks, and a tie, count as ``edge``: good in an article element.
     """
-    before, after, last = [], [], (BAD, -1)
+    before, after, last = [], [], (edge, -1)
     for at, label in enumerate(labels):
         last = (label, at) if label in (GOOD, BAD) else last
         before.append(last)
-    last = (BAD, len(labels))
+    last = (edge, len(labels))
     for at in range(len(labels) - 1, -1, -1):
         last = (labels[at], at) if labels[at] in (GOOD, BAD) else last
         after.append(last)
     settled = []
     for at, (label, (left, i), (right, j)) in enumerate(zip(labels, before, reversed(after), strict=True)):
         if label in (SHORT, NEAR):
-            nearer = left if at - i < j - at else right if j - at < at - i else BAD
+            nearer = left if at - i < j - at else right if j - at < at - i else edge
             label = left if left == right else GOOD if label == NEAR else nearer
         settled.append(label)
     if GOOD not in settled and NEAR in labels:

@@ -28,6 +28,15 @@ def test_blocks_without_an_article_element():
     assert extract(page) == f"{text}\n\nShort one.\n\n{text}"
 
 
+def test_paragraphs_with_few_stop_words_and_links_in_an_article():
+    names = "Anna Bergmann, Carla Dietrich, Emil Falkner, Greta Hansen, Ida Jansen, Karl Lorenz, Mia Nowak."
+    links = "<p><a href=x>More stories</a> <a href=y>All topics</a></p>"
+    for element in ("article", "div"):  # invented pages
+        page = f"<{element}><p>{LONG}</p><p>{names}</p><p>{LONG}</p>{links}</{element}>"
+        text = " ".join(LONG.split())
+        assert extract(page) == f"{text}\n\n{names}\n\n{text}"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<script>", "<!-- x", "</div></p>", "<a href='x>y</a>"])
 def test_broken_pages(page):
     assert extract(page) in ("", "<", "<p")
