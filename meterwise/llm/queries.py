@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.license_notices import find_licenses
 from meterwise.llm.main_text import main_text
+from meterwise.llm.manifest import build_manifest, digest_of, folded, proofs
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.near_copies import near_copy_groups
 from meterwise.llm.personal_data import KINDS, find_personal_data
@@ -122,6 +125,68 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, root and proof of each document, and whether a copy of it still passes verification."""
+    return verified_documents(_table(spark, folder, "documents"))
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Check a copy of each document against the manifest of all.
+
+    As an audit of the check itself, A-Z are lowered in the copies of a third of all documents. Those
+    whose text that changes must fail, and all others pass.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = digest_of(*fields, F.col("text"))
+    copy = F.when(altered, digest_of(*fields, lowered)).otherwise(leaf)
+    manifest = build_manifest(documents, "lang", "doc_id", leaf, {"doc_id": F.col("doc_id"), "copy": copy})
+    beside = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    checked = proofs(manifest).withColumn("folded_root", folded(F.col("copy"), F.col("proof")))
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(beside.cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+#: The notices whose places are counted; others only add labels.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names in notices and identifier tags, and how free they leave it."""
+    return licenses_of(_table(spark, folder, "documents"))
+
+
+def licenses_of(documents: DataFrame) -> DataFrame:
+    """Counted notices of each document, all licences found, and a score of how freely it may be used.
+
+    The score is that of the least free notice or expression, and 1 without any.
+    """
+    counted = F.filter("notices", lambda notice: notice["phrase"].isin(*COUNTED_NOTICES))
+    labels = F.concat("notices.label", F.flatten("expressions.labels"))
+    return find_licenses(documents).select(
+        "doc_id",
+        "n_words",
+        F.size(counted).cast("long").alias("n_base"),
+        F.array_min(counted["start"]).alias("first_word"),
+        F.array_max(counted["start"]).alias("last_word"),
+        _sorted_list(counted["label"]).alias("base_labels"),
+        _sorted_list(labels).alias("labels"),
+        F.coalesce(F.array_min(F.concat("notices.freedom", "expressions.freedom")), F.lit(1.0)).alias("score"),
+    )
+
+
+def _sorted_list(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def _number_of(kind: str) -> Column:
     return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
 
