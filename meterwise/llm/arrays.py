@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: White space that separates words: blank, and tab to carriage return.
 SPACES = np.zeros(256, bool)
@@ -57,6 +58,37 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
+#: Bytes of words once A-Z are lowered: digits, letters and all beyond ASCII.
+_TERM = np.zeros(256, bool)
+_TERM[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
+
+def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The different contents among pieces of bytes that follow each other, and which one each has."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    encoded = pa.Array.from_buffers(pa.large_binary(), max(len(bounds) - 1, 0), buffers).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some words, which don't overlap and stand in order."""
+    bounds = np.stack([starts, ends], 1).ravel()
+    which, contents = pieces(data, bounds)
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(x.as_buffer()) for x in contents), np.uint64, len(contents))
+    return codes[which[::2]]
+
+
+def term_codes(column: pa.Array | pa.ChunkedArray, codes: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text (none if not asked for), and how many each text has.
+
+    A-Z are lowered; words are runs of letters, digits and characters beyond ASCII.
+    """
+    data, offsets = text_bytes(column)
+    data = np.where((data >= 0x41) & (data <= 0x5A), data + np.uint8(0x20), data)
+    starts, ends, document = word_spans(data, offsets, _TERM)
+    return word_codes(data, starts, ends) if codes else starts[:0], np.bincount(document, minlength=len(offsets) - 1)
+
+
 def _power(name: str, factor: np.uint64, count: int) -> np.ndarray:
     """The first ``count`` powers of a factor, from its first power on."""
     if len(_powers.get(name, ())) < count:

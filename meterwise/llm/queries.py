@@ -8,6 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm import ranked_search
 from meterwise.llm.license_notices import find_licenses
 from meterwise.llm.main_text import main_text
 from meterwise.llm.manifest import build_manifest, digest_of, folded, proofs
@@ -155,6 +156,11 @@ def verified_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by the words they share."""
+    return ranked_search.search(ranked_search.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+
+
 #: The notices whose places are counted; others only add labels.
 COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
