@@ -1,4 +1,4 @@
-"""Column-level helpers: reporting periods, literals and SQL three-valued set membership."""
+"""Reporting periods, literals, and stretches of periods in which something holds."""
 
 from meterwise.functions.periods import (
     Periods,
@@ -9,9 +9,7 @@ from meterwise.functions.periods import (
     period_bounds,
     ts_lit,
 )
-from meterwise.functions.membership import in_set, membership_summary
 
 __all__ = [
-    "Periods", "as_date", "date_lit", "day_spine", "in_set", "membership_summary", "month_spine",
-    "period_bounds", "ts_lit",
+    "Periods", "as_date", "date_lit", "day_spine", "month_spine", "period_bounds", "ts_lit",
 ]

@@ -160,6 +160,38 @@ class Periods:
         high = last if to_ts is None else F.least(F.coalesce(self.truncate(to_ts), last), last)
         return F.when(low <= high, F.sequence(low, high, self.step))
 
+    # -- periods by number, from 0 for the first of the range ---------------------------------------
+    def number(self, period: Column) -> Column:
+        """The number of a period, given by its start date; dates outside the range give others."""
+        if self.mode == "month":
+            return (F.year(period) * 12 + F.month(period) - (self.first.year * 12 + self.first.month)).cast("int")
+        return F.datediff(period, date_lit(self.first))
+
+    def start(self, number: Column | str) -> Column:
+        """The start date of a period, given by its number."""
+        number = F.col(number) if isinstance(number, str) else number
+        return F.add_months(date_lit(self.first), number) if self.mode == "month" else F.date_add(date_lit(self.first), number)
+
+    def reached_by(self, ts: Column) -> Column:
+        """Number of the first period whose window ends at ``ts`` or later."""
+        period = self.truncate(ts)
+        return self.number(period) + (ts > self.hi(period)).cast("int")
+
+    def entered_by(self, ts: Column) -> Column:
+        """Number of the last period whose window begins before ``ts``."""
+        period = self.truncate(ts)
+        return self.number(period) - (ts == self.lo(period)).cast("int")
+
+    def over_by(self, ts: Column) -> Column:
+        """Number of the last period whose window ends before ``ts``."""
+        period = self.truncate(ts)
+        return self.number(period) - (ts <= self.hi(period)).cast("int")
+
+    def each(self, first: Column | str = "first", last: Column | str = "last") -> Column:
+        """The start dates of the periods from one number to another, one row each."""
+        first, last = (F.col(x) if isinstance(x, str) else x for x in (first, last))
+        return F.explode(F.transform(F.sequence(first, last), self.start))
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """The periods as a DataFrame ``(period, lo, hi)``; as many rows as ``count``."""
         spine = month_spine(spark, self.first, self.last) if self.mode == "month" else day_spine(spark, self.first, self.last)

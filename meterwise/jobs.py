@@ -109,19 +109,19 @@ def deactivated_products(spark: SparkSession, location: str, start=None, end=Non
 def migration_baseline_versions(spark: SparkSession, location: str, start=None, end=None, mode: str = "month") -> DataFrame:
     """Per period, the earliest live versions of each migrated segment, never billed."""
     sv, seg, _ = _usage(spark, location)
-    return usage.UsageSets(sv, seg, _periods(mode, start, end)).baseline
+    return usage.migration_baseline_versions(sv, seg, _periods(mode, start, end))
 
 
 def paused_products(spark: SparkSession, location: str, start=None, end=None, mode: str = "month") -> DataFrame:
     """Per period, products of non-baseline versions paused before it began and valid after it ended."""
     sv, seg, _ = _usage(spark, location)
-    return usage.UsageSets(sv, seg, _periods(mode, start, end)).paused_products
+    return usage.paused_products(sv, seg, _periods(mode, start, end))
 
 
 def paused_segments(spark: SparkSession, location: str, start=None, end=None, mode: str = "month") -> DataFrame:
     """Per period, segments holding at least one paused non-baseline version."""
     sv, seg, _ = _usage(spark, location)
-    return usage.UsageSets(sv, seg, _periods(mode, start, end)).paused_segments
+    return usage.paused_segments(sv, seg, _periods(mode, start, end))
 
 
 def billable_versions(spark: SparkSession, location: str, start=None, end=None, mode: str = "month") -> DataFrame:

@@ -26,24 +26,25 @@ easy to misread:
 * ``NOT IN`` is null-aware: a NULL in Gone or Baseline empties Billable for the whole period.
 * The baseline is the earliest version live *in the period*, so it moves as old versions end.
 
-Every set is keyed by ``period`` and built with equi-joins, aggregates and generated candidate
-periods; see :mod:`meterwise.functions.periods` and :mod:`meterwise.functions.membership`.
+A version is one row with the stretch of periods in which it is live, and so is every member of
+an exclusion set (see :mod:`meterwise.functions.stretches`). Exclusions are cut from the versions'
+stretches, and rows are multiplied only where a result lists periods.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.membership import in_set
+from meterwise.functions import stretches
 from meterwise.functions.periods import Periods, ts_lit
 from meterwise.session import materialize
 from meterwise.sources.warehouse import spread
 
-PERIOD = ("period",)
-TENANT = ("period", "organization_id")
+TENANT = ("organization_id",)
 
 LIVE_COLUMNS = (
     "period", "version_id", "segment_id", "product_id", "created_at", "inactive_at", "paused_at",
@@ -63,241 +64,213 @@ def product_versions(segment_version: DataFrame, segment: DataFrame) -> DataFram
 
 
 def live_versions(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
-    """Live: one row per (period, V row) whose validity overlaps the period's window.
+    """Live: one row per (period, V row) whose validity overlaps the period's window."""
+    live = live_stretches(segment_version, segment, periods)
+    return live.withColumn("period", periods.each()).select(*LIVE_COLUMNS)
 
-    Source rows are first restricted by literal bounds of the whole range (pushed into the scan),
-    then each row generates only the periods it can overlap.
-    """
-    return live_rows(range_versions(segment_version, segment, periods), periods)
 
+def live_stretches(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
+    """V rows live in some period, with the stretch from the ``first`` to the ``last`` such period.
 
-def range_versions(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
-    """V rows whose validity overlaps the whole range, restricted by literal bounds in the scan."""
+    Literal bounds of the whole range reach the scan.
+    """
     versions = spread(segment_version.where(
         (F.col("created_at") <= ts_lit(periods.last_hi))
         & (F.col("inactive_at").isNull() | (F.col("inactive_at") > ts_lit(periods.first_lo)))
     ))
-    return product_versions(versions, segment)
+    live = product_versions(versions, segment).withColumns({
+        "first": F.greatest(periods.reached_by(F.col("created_at")), F.lit(0)),
+        "last": F.least(periods.entered_by(F.col("inactive_at")), F.lit(periods.count - 1)),
+    })
+    return live.where("first <= last")
 
 
-def live_rows(v: DataFrame, periods: Periods) -> DataFrame:
-    """Live rows of V rows: each row generates the periods it can overlap, then an exact test."""
-    exploded = v.withColumn("period", F.explode(periods.covering(F.col("created_at"), F.col("inactive_at"))))
-    live = exploded.where(
-        (F.col("created_at") <= periods.hi("period"))
-        & (F.col("inactive_at").isNull() | (F.col("inactive_at") > periods.lo("period")))
-    )
-    return live.select(*LIVE_COLUMNS)
+def _deactivated(segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = ()) -> DataFrame:
+    """Gone: distinct products of V rows with ``lo <= inactive_at <= hi``, each with that one period."""
+    ended = F.col("inactive_at")
+    versions = segment_version.where(ended.between(ts_lit(periods.first_lo), ts_lit(periods.last_hi)))
+    gone = product_versions(versions, segment).where(ended <= periods.hi(periods.truncate(ended)))
+    number = periods.number(periods.truncate(ended))
+    return gone.select(*scope, "product_id", number.alias("first"), number.alias("last")).distinct()
 
 
-def deactivated_products(segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD) -> DataFrame:
+def deactivated_products(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
     """Gone: distinct (period, product_id) of V rows with ``lo <= inactive_at <= hi``.
 
     There is no ``created_at`` test, so a version created after the window still counts. A NULL
     product id is its own row. In instant mode this is ``inactive_at`` exactly at midnight.
-    ``scope`` may add ``organization_id`` to build one tenant's own set.
     """
-    versions = segment_version.where(
-        F.col("inactive_at").between(ts_lit(periods.first_lo), ts_lit(periods.last_hi))
-    )
-    v = product_versions(versions, segment).withColumn("period", periods.truncate(F.col("inactive_at")))
-    gone = v.where(
-        (F.col("inactive_at") >= periods.lo("period")) & (F.col("inactive_at") <= periods.hi("period"))
-    )
-    return gone.select(*scope, "product_id").distinct()
+    return _deactivated(segment_version, segment, periods).select(periods.start("first").alias("period"), "product_id")
 
 
-def migration_baseline_versions(live: DataFrame, scope: Sequence[str] = PERIOD) -> DataFrame:
-    """Baseline: per period, the version ids of each migrated segment's earliest live rows.
+def _baseline(live: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Baseline: version ids of each migrated segment's earliest live rows, all ties included.
 
-    The earliest ``created_at`` per (period, segment) is a partial aggregate; rows are matched back
-    to it on the three keys ``(period, segment_id, created_at)``, so a segment holding a large share
-    of all rows is still spread over many tasks. All ties are included.
+    A version is the earliest one live from the period after the last in which any version created
+    before it is live. So it takes one look at how long earlier versions last, not one per period.
     """
-    migrated = live.where(F.col("cobalt_segment_id").isNotNull())
-    earliest = migrated.groupBy("period", "segment_id").agg(F.min("created_at").alias("created_at"))
-    first_rows = migrated.join(earliest, ["period", "segment_id", "created_at"], "left_semi")
-    return first_rows.select(*scope, "version_id").distinct()
+    version = live.where(F.col("cobalt_segment_id").isNotNull()).groupBy(*scope, "segment_id", "version_id", "created_at", "first").agg(F.max("last").alias("last"))
+    created = version.groupBy("segment_id", "created_at").agg(F.max("last").alias("until"))
+    earlier = stretches.largest_before(created, ["segment_id"], "created_at", "until").select("segment_id", "created_at", "before")
+    later = version.join(earlier, ["segment_id", "created_at"]).withColumn("first", F.greatest("first", F.col("before") + 1))
+    return later.where("first <= last").select(*scope, "version_id", "first", "last").distinct()
 
 
-class SetFlags:
-    """Per-scope facts about exclusion sets: whether each is non-empty and whether it holds a NULL.
+class UsageSets:
+    """The exclusion sets of the usage rule over a range of periods, each member with its stretches.
 
-    Scoped by period alone there is at most one fact per set and period, a bound the date range
-    sets, so the facts are computed in one small aggregate, brought to the driver and applied as
-    literal period lists. Scoped by tenant they grow with the data and are joined instead.
-    """
+    ``scope`` is empty for the billing rule, where sets cross tenants, or ``("organization_id",)``
+    for one tenant's own sets.
 
-    def __init__(self, sets: dict[str, tuple[DataFrame, str]], scope: Sequence[str]):
-        self.scope = tuple(scope)
-        self.names = list(sets)
-        stacked = None
-        for name, (df, value) in sets.items():
-            part = df.select(*self.scope, F.lit(name).alias("_set"), F.col(value).isNull().alias("_null"))
-            stacked = part if stacked is None else stacked.unionByName(part)
-        facts = stacked.groupBy(*self.scope, "_set").agg(F.max("_null").alias("_has_null"))
-        if self.scope == PERIOD:
-            self.frame = None
-            self.nonempty: dict[str, list] = {n: [] for n in self.names}
-            self.with_null: dict[str, list] = {n: [] for n in self.names}
-            for row in facts.collect():
-                self.nonempty[row["_set"]].append(row["period"])
-                if row["_has_null"]:
-                    self.with_null[row["_set"]].append(row["period"])
-        else:
-            self.frame = facts.groupBy(*self.scope).agg(
-                *[F.max(F.col("_set") == F.lit(n)).alias(f"_{n}_nonempty") for n in self.names],
-                *[F.max((F.col("_set") == F.lit(n)) & F.col("_has_null")).alias(f"_{n}_has_null") for n in self.names],
-            )
-
-    def attach(self, df: DataFrame) -> DataFrame:
-        """Add ``_<set>_nonempty`` and ``_<set>_has_null`` for the row's scope."""
-        if self.frame is not None:
-            return df.join(self.frame, list(self.scope), "left")
-        period = F.col("period")
-        for n in self.names:
-            df = df.withColumn(f"_{n}_nonempty", period.isin(self.nonempty[n])).withColumn(f"_{n}_has_null", period.isin(self.with_null[n]))
-        return df
-
-
-def _with_baseline_flag(live: DataFrame, baseline: DataFrame, scope: Sequence[str] = PERIOD) -> DataFrame:
-    """Add ``in_baseline``: whether the row's ``version_id`` is in the scope's baseline.
-
-    ``segment_version.version_id`` is never NULL, so neither the row's version nor any baseline
-    member is NULL, and SQL's ``version_id IN Baseline`` is a plain match.
+    Each set feeds several joins, so it is written once to a fresh folder of the shared folder. The
+    far larger history isn't stored. Every call reads the sources anew, so a replaced file counts at
+    once.
     """
-    marks = baseline.withColumn("_b_match", F.lit(True))
-    flagged = live.join(marks, list(scope) + ["version_id"], "left")
-    return flagged.withColumn("in_baseline", F.coalesce(F.col("_b_match"), F.lit(False))).drop("_b_match")
-
-
-def paused_versions(live: DataFrame, baseline: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD) -> DataFrame:
-    """Paused: live rows paused before the window and valid after it, not in the baseline."""
-    candidates = live.where(
-        (F.col("paused_at") < periods.lo("period"))
-        & (F.col("inactive_at").isNull() | (F.col("inactive_at") > periods.hi("period")))
-    )
-    flagged = _with_baseline_flag(candidates, baseline, scope)
-    return flagged.where(~F.col("in_baseline")).drop("in_baseline")
 
-
-def paused_products(live: DataFrame, baseline: DataFrame, periods: Periods) -> DataFrame:
+    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = (),
+                 live: DataFrame | None = None):
+        self.periods = periods
+        self.scope = list(scope)
+        # Live rows do not depend on the scope, so sets of another scope may share them.
+        self.live = live if live is not None else live_stretches(segment_version, segment, periods)
+        self.gone = materialize(_deactivated(segment_version, segment, periods, scope), "usage_sets")
+        self.baseline = materialize(_baseline(self.live, scope), "usage_sets")
+        self.baseline_lists = stretches.listed(self.baseline, [*scope, "version_id"], "baseline")
+        self.paused = materialize(self._paused(), "usage_sets")
+
+    def _paused(self) -> DataFrame:
+        """Paused: product and segment of live rows paused before the window and valid after it, with
+        the stretches in which that holds and the version is not in the baseline."""
+        paused = self.live.where(F.col("paused_at").isNotNull()).join(self.baseline_lists, [*self.scope, "version_id"], "left")
+        left = stretches.remaining(self.pause(), F.coalesce("baseline", stretches.none()))
+        return paused.select(*self.scope, "product_id", "segment_id", F.inline(left)).distinct().where("first <= last")
+
+    def pause(self) -> Column:
+        """The stretch in which a live row was paused before each window and is valid after it."""
+        return F.struct(
+            F.greatest("first", self.periods.number(self.periods.truncate(F.col("paused_at"))) + 1).alias("first"),
+            F.least("last", self.periods.over_by(F.col("inactive_at"))).alias("last"),
+        )
+
+    def _with_facts(self, rows: DataFrame) -> DataFrame:
+        """Add what holds for whole periods: ``_any_gone`` (some product is deactivated), ``_void``
+        (one without an id is) and ``_unknown`` (one without an id is paused).
+
+        Without tenants that is at most three stretches per period, so they pass through the driver
+        and become literals.
+        """
+        no_product = F.col("product_id").isNull()
+        parts = {"_any_gone": self.gone, "_void": self.gone.where(no_product), "_unknown": self.paused.where(no_product)}
+        facts = reduce(DataFrame.unionByName, [
+            part.select(*self.scope, F.lit(name).alias("fact"), "first", "last") for name, part in parts.items()
+        ])
+        lists = stretches.listed(facts, [*self.scope, "fact"], "when")
+        if self.scope:
+            columns = [F.max(F.when(F.col("fact") == name, F.col("when"))).alias(name) for name in parts]
+            return rows.join(lists.groupBy(*self.scope).agg(*columns), self.scope, "left")
+        found = {row["fact"]: row["when"] for row in lists.collect()}
+        return rows.withColumns({name: stretches.literal(found.get(name, [])) for name in parts})
+
+    def cuts(self) -> DataFrame:
+        """Live rows with the stretches that each exclusion cuts from them.
+
+        ``deactivated``, ``paused`` and ``baseline`` concern the row's own product, segment and
+        version; ``void`` holds periods that exclude every row. They follow SQL's ``NOT IN``, where
+        a comparison with NULL is unknown and drops the row: a NULL among the deactivated products
+        excludes all rows, one among the paused products all rows of paused segments, and a row
+        without a product falls as soon as either set has any member.
+        """
+        no_product = F.col("product_id").isNull()
+        gone = stretches.listed(self.gone.where(~no_product), [*self.scope, "product_id"], "_gone")
+        paused = stretches.listed(self.paused.where(~no_product), [*self.scope, "product_id"], "_paused")
+        segments = stretches.listed(self.paused, [*self.scope, "segment_id"], "_segment")
+        rows = (
+            self.live.join(gone, [*self.scope, "product_id"], "left").join(paused, [*self.scope, "product_id"], "left")
+            .join(segments, [*self.scope, "segment_id"], "left").join(self.baseline_lists, [*self.scope, "version_id"], "left")
+        )
+        names = ("_gone", "_paused", "_segment", "baseline", "_any_gone", "_void", "_unknown")
+        lists = {name: F.coalesce(name, stretches.none()) for name in names}
+        by_product = stretches.common(F.concat(lists["_paused"], lists["_unknown"]), lists["_segment"])
+        return self._with_facts(rows).select(
+            *LIVE_COLUMNS[1:], "first", "last",
+            F.when(no_product, lists["_any_gone"]).otherwise(lists["_gone"]).alias("deactivated"),
+            F.when(no_product | (F.size(lists["_segment"]) == 0), lists["_segment"]).otherwise(by_product).alias("paused"),
+            lists["baseline"].alias("baseline"),
+            lists["_void"].alias("void"),
+        )
+
+    def billable(self) -> DataFrame:
+        """Live rows with the stretches in which no exclusion holds, one row for each."""
+        stretch = F.struct("first", "last")
+        left = stretches.remaining(stretch, F.concat("deactivated", "paused", "baseline", "void"))
+        return self.cuts().select(*LIVE_COLUMNS[1:], F.inline(left))
+
+
+def migration_baseline_versions(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
+    """Baseline: distinct (period, version_id) of each migrated segment's earliest live versions."""
+    return _members(_baseline(live_stretches(segment_version, segment, periods)), "version_id", periods)
+
+
+def paused_products(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
     """Distinct (period, product_id) of the Paused rows; a NULL product id is its own row."""
-    return paused_versions(live, baseline, periods).select("period", "product_id").distinct()
+    return _members(UsageSets(segment_version, segment, periods).paused, "product_id", periods)
 
 
-def paused_segments(live: DataFrame, baseline: DataFrame, periods: Periods) -> DataFrame:
+def paused_segments(segment_version: DataFrame, segment: DataFrame, periods: Periods) -> DataFrame:
     """Distinct (period, segment_id) of the Paused rows, a set independent of the products."""
-    return paused_versions(live, baseline, periods).select("period", "segment_id").distinct()
-
-
-def billable_flags(
-    live: DataFrame,
-    gone: DataFrame,
-    paused_product_set: DataFrame,
-    paused_segment_set: DataFrame,
-    baseline: DataFrame,
-    scope: Sequence[str] = PERIOD,
-) -> DataFrame:
-    """Live rows with the SQL truth values of each exclusion and of the combined condition ``C``.
-
-    Adds ``in_gone``, ``in_paused_products``, ``in_paused_segments``, ``in_baseline`` and
-    ``billable`` (``C``; NULL means unknown, which drops the row). Gone and paused products share
-    one join on ``(period, product_id)``; each set is distinct already. Product ids may be NULL, so
-    their sets need the per-scope facts; segment and version ids never are, so membership in the
-    paused segments and the baseline is a plain match.
-    """
-    keys = list(scope)
-    product_marks = (
-        gone.where(F.col("product_id").isNotNull()).select(*keys, "product_id", F.lit(True).alias("_g"), F.lit(False).alias("_pp"))
-        .unionByName(paused_product_set.where(F.col("product_id").isNotNull()).select(*keys, "product_id", F.lit(False).alias("_g"), F.lit(True).alias("_pp")))
-        .groupBy(*keys, "product_id")
-        .agg(F.max("_g").alias("_g_match"), F.max("_pp").alias("_pp_match"))
-    )
-    segment_marks = paused_segment_set.withColumn("_ps_match", F.lit(True))
-    flags = SetFlags({"g": (gone, "product_id"), "pp": (paused_product_set, "product_id")}, scope)
-    flagged = flags.attach(
-        live.join(product_marks, keys + ["product_id"], "left")
-        .join(segment_marks, keys + ["segment_id"], "left")
-    )
-    flagged = _with_baseline_flag(flagged, baseline, scope)
-    flagged = (
-        flagged.withColumn("in_gone", in_set(F.col("_g_match"), F.col("product_id"), F.col("_g_nonempty"), F.col("_g_has_null")))
-        .withColumn("in_paused_products", in_set(F.col("_pp_match"), F.col("product_id"), F.col("_pp_nonempty"), F.col("_pp_has_null")))
-        .withColumn("in_paused_segments", F.coalesce(F.col("_ps_match"), F.lit(False)))
-    )
-    flagged = flagged.withColumn(
-        "billable",
-        ~F.col("in_gone") & ~(F.col("in_paused_products") & F.col("in_paused_segments")) & ~F.col("in_baseline"),
-    )
-    helpers = [c for c in flagged.columns if c.startswith("_")]
-    return flagged.drop(*helpers)
+    return _members(UsageSets(segment_version, segment, periods).paused, "segment_id", periods)
 
 
-class UsageSets:
-    """The per-period sets of the usage rule, built once and shared by every usage query.
-
-    ``scope`` is ``("period",)`` for the billing rule, where sets cross tenants, or
-    ``("period", "organization_id")`` for one tenant's own sets.
+def _members(rows: DataFrame, member: str, periods: Periods) -> DataFrame:
+    return stretches.disjoint(rows, [member]).select(periods.each().alias("period"), member)
 
-    Each exclusion set feeds several joins, so it is written once to a fresh folder of the shared
-    folder. The far larger live rows are never stored: they are generated from the history where
-    they are joined. Every call reads the sources anew, so a replaced file counts at once.
-    """
-
-    def __init__(self, segment_version: DataFrame, segment: DataFrame, periods: Periods, scope: Sequence[str] = PERIOD,
-                 live: DataFrame | None = None):
-        self.periods = periods
-        self.scope = tuple(scope)
-        # Live rows do not depend on the scope, so sets of another scope may share them.
-        self.live = live if live is not None else live_versions(segment_version, segment, periods)
-        self.gone = materialize(deactivated_products(segment_version, segment, periods, self.scope), "usage_sets")
-        self.baseline = materialize(migration_baseline_versions(self.live, self.scope), "usage_sets")
-        paused = paused_versions(self.live, self.baseline, periods, self.scope)
-        paused = materialize(paused.select(*self.scope, "product_id", "segment_id").distinct(), "usage_sets")
-        self.paused_products = paused.select(*self.scope, "product_id").distinct()
-        self.paused_segments = paused.select(*self.scope, "segment_id").distinct()
 
-    def flags(self) -> DataFrame:
-        return billable_flags(self.live, self.gone, self.paused_products, self.paused_segments, self.baseline, self.scope)
+def _of_tenants(rows: DataFrame, organization: DataFrame) -> DataFrame:
+    """Rows of existing organizations."""
+    return rows.join(organization.select(F.col("id").alias("organization_id")), "organization_id", "left_semi")
 
 
-def billable_versions_from(sets: UsageSets, organization: DataFrame) -> DataFrame:
-    """Billable rows: live rows of existing organizations whose condition ``C`` is TRUE."""
-    owners = organization.select(F.col("id").alias("organization_id"))
-    billable = sets.flags().where(F.col("billable")).select(*LIVE_COLUMNS)
-    return billable.join(owners, "organization_id", "left_semi").select(*LIVE_COLUMNS)
+def billable_stretches(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, periods: Periods) -> DataFrame:
+    """Live rows of existing organizations, with the stretches of periods in which they are billed."""
+    return _of_tenants(UsageSets(segment_version, segment, periods).billable(), organization)
 
 
 def billable_versions(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, periods: Periods) -> DataFrame:
-    """Live rows that survive the deactivation, pause and baseline exclusions (see module doc)."""
-    return billable_versions_from(UsageSets(segment_version, segment, periods), organization)
+    """Live rows that survive the deactivation, pause and baseline exclusions, once for each period."""
+    billable = billable_stretches(segment_version, segment, organization, periods)
+    return billable.withColumn("period", periods.each()).select(*LIVE_COLUMNS)
 
 
 def _period_name(periods: Periods) -> str:
     return "month" if periods.mode == "month" else "day"
 
 
-def asin_counts(billable: DataFrame, periods: Periods) -> DataFrame:
-    """Distinct non-NULL products per (period, organization); 0 when a group holds only NULLs.
+def asin_count_changes(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, periods: Periods) -> DataFrame:
+    """Billable distinct products per organization over time: one row per stretch of equal counts.
 
-    Product ids compare as stored, so case and blanks distinguish them.
+    Product ids compare as stored, so case and blanks distinguish them. The count is 0 where only
+    versions without a product id are billable.
     """
-    return billable.groupBy("period", "organization_id").agg(
-        F.count_distinct("product_id").alias("asin_count")
-    ).withColumnRenamed("period", _period_name(periods))
+    billable = billable_stretches(segment_version, segment, organization, periods)
+    return stretches.running_counts(billable, ["organization_id"], "product_id", "asin_count")
+
+
+def asin_counts(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, periods: Periods) -> DataFrame:
+    """Billable distinct products per organization and period."""
+    changes = asin_count_changes(segment_version, segment, organization, periods)
+    return changes.select(periods.each().alias(_period_name(periods)), "organization_id", "asin_count")
 
 
 def asin_count_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
     """Billable distinct products per organization and calendar month of ``[start, end]``."""
     periods = Periods.months(start, end)
-    return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
+    return asin_counts(segment_version, segment, organization, periods)
 
 
 def asin_count_as_of(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
     """Billable distinct products per organization at midnight of each day of ``[start, end]``."""
     periods = Periods.days(start, end)
-    return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
+    return asin_counts(segment_version, segment, organization, periods)
 
 
 def asin_usage_daily_at_day(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
@@ -307,18 +280,15 @@ def asin_usage_daily_at_day(segment_version: DataFrame, segment: DataFrame, orga
     nobody, one created that day is live already and one paused that day still counts.
     """
     periods = Periods.whole_days(start, end)
-    return asin_counts(billable_versions(segment_version, segment, organization, periods), periods)
+    return asin_counts(segment_version, segment, organization, periods)
 
 
 def billable_products_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
     """Invoice detail: each distinct non-NULL billable product of each organization and month."""
     periods = Periods.months(start, end)
-    billable = billable_versions(segment_version, segment, organization, periods)
-    return (
-        billable.where(F.col("product_id").isNotNull())
-        .select(F.col("period").alias("month"), "organization_id", "product_id")
-        .distinct()
-    )
+    billable = billable_stretches(segment_version, segment, organization, periods).where(F.col("product_id").isNotNull())
+    products = stretches.disjoint(billable, ["organization_id", "product_id"])
+    return products.select(periods.each().alias("month"), "organization_id", "product_id")
 
 
 def unbilled_products_by_month(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
@@ -328,21 +298,22 @@ def unbilled_products_by_month(segment_version: DataFrame, segment: DataFrame, o
     combined pause rule drops a row. ``baseline``: the product lies in a migrated segment's earliest
     version. ``month_void``: a version without a product id ended that month, which unbills all.
     """
-    sets = UsageSets(segment_version, segment, Periods.months(start, end))
-    owners = organization.select(F.col("id").alias("organization_id"))
-    own = sets.flags().where(F.col("product_id").isNotNull()).join(owners, "organization_id", "left_semi")
-    false, true = F.lit(False), F.lit(True)
-    products = own.groupBy("period", "organization_id", "product_id").agg(
-        F.max(F.coalesce("billable", false)).alias("billed"),
-        F.max(F.coalesce("in_gone", false)).alias("deactivated"),
-        F.max(F.col("in_paused_segments") & F.coalesce("in_paused_products", true)).alias("paused"),
-        F.max("in_baseline").alias("baseline"),
+    periods = Periods.months(start, end)
+    cuts = _of_tenants(UsageSets(segment_version, segment, periods).cuts().where(F.col("product_id").isNotNull()), organization)
+    stretch = F.array(F.struct("first", "last"))
+    reasons = ("deactivated", "paused", "baseline", "void")
+    billed = stretches.remaining(stretch[0], F.concat(*reasons))
+    # What is known of a row, each with the stretches in which it holds.
+    known = F.array(F.struct(F.lit("live").alias("what"), stretch.alias("when")), F.struct(F.lit("billed").alias("what"), billed.alias("when")), *[
+        F.struct(F.lit(name).alias("what"), stretches.common(stretch, F.col(name)).alias("when")) for name in reasons
+    ])
+    facts = cuts.select("organization_id", "product_id", F.inline(known)).select("organization_id", "product_id", "what", F.inline("when"))
+    facts = stretches.disjoint(facts, ["organization_id", "product_id", "what"])
+    months = facts.select("organization_id", "product_id", "what", periods.each().alias("month")).groupBy("month", "organization_id", "product_id").agg(
+        *[F.max(F.col("what") == name).alias(name) for name in ("billed", *reasons)]
     )
-    # The deactivated products are distinct, so at most one row per period has no product id.
-    void = sets.gone.where(F.col("product_id").isNull()).select("period", true.alias("void"))
-    return products.where(~F.col("billed")).join(F.broadcast(void), "period", "left").select(
-        F.col("period").alias("month"), "organization_id", "product_id", "deactivated", "paused", "baseline",
-        F.coalesce("void", false).alias("month_void"),
+    return months.where(~F.col("billed")).select(
+        "month", "organization_id", "product_id", "deactivated", "paused", "baseline", F.col("void").alias("month_void")
     )
 
 
@@ -391,17 +362,14 @@ def usage_null_poison_periods(segment_version: DataFrame, segment: DataFrame, sp
     """
     periods = Periods.of(mode, start, end)
     sets = UsageSets(segment_version, segment, periods)
-
-    def has_null(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.groupBy("period").agg(F.max(F.col(column).isNull()).alias(name))
-
     frame = periods.frame(spark).select("period")
     for df, column, name in (
         (sets.gone, "product_id", "gone_has_null"),
         (sets.baseline, "version_id", "baseline_has_null"),
-        (sets.paused_products, "product_id", "paused_has_null"),
+        (sets.paused, "product_id", "paused_has_null"),
     ):
-        frame = frame.join(has_null(df, column, name), "period", "left")
+        void = stretches.disjoint(df.where(F.col(column).isNull()), []).select(periods.each().alias("period"), F.lit(True).alias(name))
+        frame = frame.join(void, "period", "left")
     return frame.select(
         F.lit(mode).alias("mode"),
         "period",
@@ -417,19 +385,12 @@ def pause_rule_drops(segment_version: DataFrame, segment: DataFrame, organizatio
     """
     periods = Periods.of(mode, start, end)
     sets = UsageSets(segment_version, segment, periods)
-    flags = sets.flags()
-    pause_ok = ~(F.col("in_paused_products") & F.col("in_paused_segments"))
-    itself_paused = (
-        (F.col("paused_at") < periods.lo("period"))
-        & (F.col("inactive_at").isNull() | (F.col("inactive_at") > periods.hi("period")))
-        & ~F.col("in_baseline")
-    )
-    dropped = flags.where(
-        ~F.col("in_gone") & ~F.col("in_baseline") & ~F.coalesce(pause_ok, F.lit(False))
-        & ~F.coalesce(itself_paused, F.lit(False))
-    )
-    owners = organization.select(F.col("id").alias("organization_id"))
-    return dropped.join(owners, "organization_id", "left_semi").select(*LIVE_COLUMNS)
+    itself = F.when(F.col("paused_at").isNotNull(), F.array(sets.pause())).otherwise(stretches.none())
+    itself = F.filter(itself, lambda stretch: stretch["first"] <= stretch["last"])
+    otherwise = stretches.remaining(F.struct("first", "last"), F.concat("deactivated", "baseline", "void", itself))
+    dropped = sets.cuts().where(F.size("paused") > 0).select(*LIVE_COLUMNS[1:], "paused", otherwise.alias("otherwise"))
+    dropped = dropped.select(*LIVE_COLUMNS[1:], F.inline(stretches.common(F.col("otherwise"), F.col("paused"))))
+    return _of_tenants(dropped, organization).withColumn("period", periods.each()).select(*LIVE_COLUMNS)
 
 
 def cross_tenant_exclusions(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
@@ -440,22 +401,17 @@ def cross_tenant_exclusions(segment_version: DataFrame, segment: DataFrame, orga
     rule does not. Both rules read the same live rows.
     """
     periods = Periods.months(start, end)
-    owners = organization.select(F.col("id").alias("organization_id"))
-    shared_sets = UsageSets(segment_version, segment, periods)
-    own = UsageSets(segment_version, segment, periods, TENANT, live=shared_sets.live).flags()
-    own_billable = (
-        own.where(F.col("billable") & F.col("product_id").isNotNull())
-        .join(owners, "organization_id", "left_semi")
-        .select(F.col("period").alias("month"), "organization_id", "product_id")
-        .distinct()
-    )
-    shared = (
-        billable_versions_from(shared_sets, organization)
-        .where(F.col("product_id").isNotNull())
-        .select(F.col("period").alias("month"), "organization_id", "product_id")
-        .distinct()
+    shared = UsageSets(segment_version, segment, periods)
+    own = UsageSets(segment_version, segment, periods, TENANT, live=shared.live)
+    product = ["organization_id", "product_id"]
+    alone, billed = (
+        stretches.disjoint(_of_tenants(sets.billable(), organization).where(F.col("product_id").isNotNull()), product)
+        for sets in (own, shared)
     )
-    return own_billable.join(shared, ["month", "organization_id", "product_id"], "left_anti")
+    billed = stretches.listed(billed, product, "billed")
+    lost = stretches.remaining(F.struct("first", "last"), F.coalesce("billed", stretches.none()))
+    lost = alone.join(billed, product, "left").select(*product, F.inline(lost))
+    return lost.select(periods.each().alias("month"), *product)
 
 
 def usage_by_segment_monthly(segment_version: DataFrame, segment: DataFrame, organization: DataFrame, start, end) -> DataFrame:
@@ -465,7 +421,6 @@ def usage_by_segment_monthly(segment_version: DataFrame, segment: DataFrame, org
     the organization's figure, so segment counts can sum to more than the organization's.
     """
     periods = Periods.months(start, end)
-    billable = billable_versions(segment_version, segment, organization, periods)
-    return billable.groupBy(F.col("period").alias("month"), "organization_id", "segment_id").agg(
-        F.count_distinct("product_id").alias("asin_count")
-    )
+    billable = billable_stretches(segment_version, segment, organization, periods)
+    counts = stretches.running_counts(billable, ["organization_id", "segment_id"], "product_id", "asin_count")
+    return counts.select(periods.each().alias("month"), "organization_id", "segment_id", "asin_count")

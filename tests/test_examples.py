@@ -37,8 +37,8 @@ def test_exclusion_sets_of_march(spark):
     sets = usage.UsageSets(t["segment_version"], t["segment"], Periods.months("2024-03-01", "2024-03-01"))
     assert {r.product_id for r in sets.gone.collect()} == {"E"}
     assert {r.version_id for r in sets.baseline.collect()} == {11, 12}
-    assert {r.product_id for r in sets.paused_products.collect()} == {"F", "G"}
-    assert {r.segment_id for r in sets.paused_segments.collect()} == {10, 21}
+    assert {r.product_id for r in sets.paused.collect()} == {"F", "G"}
+    assert {r.segment_id for r in sets.paused.collect()} == {10, 21}
 
 
 def test_daily_report_rows_and_order(spark):

@@ -127,8 +127,8 @@ def test_billable_rule_matches_a_set_model(spark, seed):
         ))
     orgs = {o["id"] for o in organizations()}
     sv = frame(spark, "segment_version", rows)
-    got = {r.organization_id: r.asin_count for r in usage.asin_counts(usage.billable_versions(
-        sv, frame(spark, "segment", segs), frame(spark, "organization", organizations()), Periods.months(month, month)), Periods.months(month, month)).collect()}
+    got = {r.organization_id: r.asin_count for r in usage.asin_counts(
+        sv, frame(spark, "segment", segs), frame(spark, "organization", organizations()), Periods.months(month, month)).collect()}
     assert got == _model(rows, seg, orgs, month, hi)
 
 
@@ -150,9 +150,9 @@ def test_instant_and_multi_period_rule_matches_the_set_model(spark, seed):
         ))
     orgs = {o["id"] for o in organizations()}
     periods = Periods.days("2024-03-09", "2024-03-11")
-    billable = usage.billable_versions(frame(spark, "segment_version", rows), frame(spark, "segment", segs),
-                                       frame(spark, "organization", organizations()), periods)
-    got = {(r.day, r.organization_id): r.asin_count for r in usage.asin_counts(billable, periods).collect()}
+    counts = usage.asin_counts(frame(spark, "segment_version", rows), frame(spark, "segment", segs),
+                               frame(spark, "organization", organizations()), periods)
+    got = {(r.day, r.organization_id): r.asin_count for r in counts.collect()}
     want = {}
     for day in days:
         for org, n in _model(rows, seg, orgs, day, day).items():
