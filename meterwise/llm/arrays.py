@@ -70,12 +70,18 @@ def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def word_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each of some words, which don't overlap and stand in order, equal only for equal
+    words, and what the numbers stand for."""
+    which, contents = pieces(data, np.stack([starts, ends], 1).ravel())
+    return which[::2], contents
+
+
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of some words, which don't overlap and stand in order."""
-    bounds = np.stack([starts, ends], 1).ravel()
-    which, contents = pieces(data, bounds)
+    which, contents = word_numbers(data, starts, ends)
     codes = np.fromiter((xxhash.xxh3_64_intdigest(x.as_buffer()) for x in contents), np.uint64, len(contents))
-    return codes[which[::2]]
+    return codes[which]
 
 
 def term_codes(column: pa.Array | pa.ChunkedArray, codes: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +102,11 @@ def _power(name: str, factor: np.uint64, count: int) -> np.ndarray:
     return _powers[name][:count]
 
 
+#: Longest runs hashed by sums of powers. Some texts that repeat themselves at every scale, such as the
+#: Thue-Morse sequence, have equal sums from about a thousand symbols on.
+SUMMED = 256
+
+
 class RunHashes:
     """64-bit hashes of any runs of a sequence of symbols: bytes, or codes of 64 bits.
 
@@ -103,13 +114,17 @@ class RunHashes:
     """
 
     def __init__(self, symbols: np.ndarray):
+        self.symbols = symbols
         codes = _BYTE_CODES[symbols] if symbols.dtype == np.uint8 else symbols
         self.sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(codes * _power("up", _BASE, len(symbols)), out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         back = _power("down", _INVERSE, len(self.sums))
-        return mixed((self.sums[ends] - self.sums[starts]) * back[starts])
+        hashes = mixed((self.sums[ends] - self.sums[starts]) * back[starts])
+        for k in np.flatnonzero(ends - starts > SUMMED).tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(np.ascontiguousarray(self.symbols[starts[k] : ends[k]]))
+        return hashes
 
     def of_length(self, length: int) -> np.ndarray:
         """Hashes of all runs of one length, by where they start."""

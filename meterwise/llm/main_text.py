@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -20,9 +21,12 @@ STOP_WORDS = frozenset(
     "el los las y del se por con para una su al lo como más no es".split()
 )
 _UNSEEN = "script|style|noscript|template|textarea|select|button|svg|iframe|object|title"
+#: What may stand in a tag. It ends at a ``<`` outside quotes, so that the search for the end of a tag that
+#: has none doesn't run through the rest of the page.
+_ATTRIBUTES = r"""(?:"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|[^'"<>])*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b{_ATTRIBUTES}>.*?(?:</(?P=unseen)\s*+>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<more>{_ATTRIBUTES})>|<[!?/][^>]{{0,500}}+>",
     re.IGNORECASE | re.DOTALL,
 )
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -88,6 +92,7 @@ def blocks(html: str) -> Iterator[Block]:
     """Cut a page into blocks, each with the place it stands in: inside an article, outside, or
     neither. Elements that were never closed end with the one around them."""
     open_elements: list[tuple[str, str | None]] = []
+    open_names: Counter[str] = Counter()
     block, at, links = Block(None), 0, 0
     for markup in _MARKUP.finditer(html):
         _add(block, html[at : markup.start()], links)
@@ -99,7 +104,7 @@ def blocks(html: str) -> Iterator[Block]:
         elif name in _BLOCKS or name in _CONTAINERS:
             yield block
             if name in _CONTAINERS:
-                _move(open_elements, name, bool(markup["end"]), markup["more"])
+                _move(open_elements, open_names, name, bool(markup["end"]), markup["more"])
             block, links = Block(open_elements[-1][1] if open_elements else None), 0
     _add(block, html[at:], links)
     yield block
@@ -110,12 +115,17 @@ def _add(block: Block, text: str, links: int) -> None:
     block.linked += links * len(text)
 
 
-def _move(open_elements: list[tuple[str, str | None]], name: str, ends: bool, attributes: str) -> None:
+def _move(
+    open_elements: list[tuple[str, str | None]], open_names: Counter[str], name: str, ends: bool, attributes: str
+) -> None:
     if ends:
-        names = [element for element, _ in open_elements]
-        if name in names:
-            del open_elements[len(names) - 1 - names[::-1].index(name) :]
+        while open_names[name]:
+            closed, _ = open_elements.pop()
+            open_names[closed] -= 1
+            if closed == name:
+                break
         return
+    open_names[name] += 1
     around = open_elements[-1][1] if open_elements else None
     words = set(re.split("[^a-z]+", " ".join(_LABELS.findall(attributes)).lower())) if attributes else set()
     place = around

@@ -14,10 +14,12 @@ from meterwise.llm.arrays import binaries, slices, spread, text_bytes, word_span
 from meterwise.llm.components import smallest_reachable
 from meterwise.llm.storage import stored
 
-#: Text fingerprinted at a time, fingerprints in a tile, and pairs compared at a time.
+#: Text fingerprinted at a time, fingerprints in a tile, pairs compared at a time, and parts of the tiles with
+#: one number of ones.
 PIECE_BYTES = 1 << 20
 TILE = 8192
 ROWS = 64
+DEALT = 16
 
 
 def near_copy_groups(
@@ -127,9 +129,12 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
         .applyInArrow(_tiles, "ones int, tile long, prints binary"),
         "fingerprints",
     )
-    right = tiles.select(F.col("ones").alias("meets"), F.col("tile").alias("other"), F.col("prints").alias("others"))
+    # Most fingerprints have about 32 ones, so the tiles that meet there are dealt out once more.
+    dealt = F.pmod(F.xxhash64("tile"), F.lit(DEALT)).cast("int")
+    right = tiles.select(F.col("ones").alias("meets"), dealt.alias("hand"), F.col("tile").alias("other"), F.col("prints").alias("others"))
     left = tiles.withColumn("meets", F.explode(F.sequence("ones", F.col("ones") + radius)))
-    pairs = left.join(right, "meets").where((F.col("ones") < F.col("meets")) | (F.col("tile") <= F.col("other")))
+    left = left.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    pairs = left.join(right, ["meets", "hand"]).where((F.col("ones") < F.col("meets")) | (F.col("tile") <= F.col("other")))
     return pairs.select("prints", "others").mapInArrow(
         lambda batches: _links(batches, radius), "left long, right long"
     )

@@ -38,14 +38,16 @@ def find_personal_data(
     255; ``card``, 16 to 19 digits that pass the Luhn test; ``phone``, a plus and 8 to 15 digits.
     The random field adds tokens that are of a kind with probability ``sure`` or more and don't
     touch a span of the patterns. It is trained on what the patterns find in at most
-    ``most_training`` texts with a digit or at sign, those with the smallest hashes of their ids.
+    ``most_training`` texts with a digit or at sign, those with the smallest hashes.
 
     Returns ``doc_id`` and the lists ``base`` and ``added``, by kind and start. A null text has
     none. Other columns are left out.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sample = rows.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "text").limit(most_training)
-    field = train([row.text for row in sample.select("text").toLocalIterator()])
+    asked = rows.where(F.col("text").rlike("[0-9@]")).withColumn("pick", F.xxhash64("doc_id", "text"))
+    last = asked.select("pick").distinct().orderBy("pick").limit(most_training).agg(F.max("pick")).first()[0]
+    sample = asked.where(F.col("pick") <= F.lit(last)).dropDuplicates(["pick"]).select("text") if last is not None else asked.select("text")
+    field = train(sorted(row.text for row in sample.collect()))  # at most ``most_training`` texts
     spans = "array<struct<kind: string, start: long, end: long>>"
     return rows.mapInArrow(lambda batches: _found(batches, field, sure), f"doc_id long, base {spans}, added {spans}")
 
@@ -85,7 +87,7 @@ def pattern_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, free))
     if re.search("[0-9]", text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in match[0].split("."))):
                 found.append(("ip", *match.span()))
         found += [("card", *match.span()) for match in _CARD.finditer(text) if _is_card(match[0])]
         for match in _PHONE.finditer(text):

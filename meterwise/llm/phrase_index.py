@@ -15,16 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.arrays import RunHashes, binaries, slices, spread, text_bytes, word_spans
+from meterwise.llm.arrays import binaries, slices, spread, term_codes
 from meterwise.llm.storage import stored
 
 #: Text in a block of the index, and text of test items that is looked up in one pass.
 BLOCK_BYTES = 4 << 20
 QUERY_BYTES = 8 << 20
 
-_WORD = np.zeros(256, bool)
-_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
 _INDEX = "part int, block int, doc_ids binary, sizes binary, terms binary, counts binary, positions binary"
 
 
@@ -95,20 +92,12 @@ _HITS = (
 )
 
 
-def _terms(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every word, and how many words each text has."""
-    data, offsets = text_bytes(column)
-    data = np.where((data >= 0x41) & (data <= 0x5A), data + np.uint8(0x20), data)
-    starts, ends, document = word_spans(data, offsets, _WORD)
-    return RunHashes(data).of(starts, ends), np.bincount(document, minlength=len(offsets) - 1)
-
-
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, block = TaskContext.get().partitionId(), 0
     for batch in batches:
         for first, last in slices(batch.column("text"), BLOCK_BYTES):
             rows = batch.slice(first, last - first)
-            words, sizes = _terms(rows.column("text"))
+            words, sizes = term_codes(rows.column("text"))
             order = np.argsort(words, kind="stable")
             words = words[order]
             new = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
@@ -133,7 +122,7 @@ class _Windows:
     """All windows of a batch of items, with the places of their words."""
 
     def __init__(self, items: pa.Table, window: int):
-        words, sizes = _terms(items["text"])
+        words, sizes = term_codes(items["text"])
         self.names = np.array(items["item"].to_pylist() or [""], object)
         self.terms, word_of = np.unique(words, return_inverse=True)
         count = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
@@ -143,7 +132,8 @@ class _Windows:
         place = np.arange(window)[None, :].repeat(len(begins), 0)
         self.has = place < self.length[:, None]
         at = np.where(self.has, begins[:, None] + place, 0)
-        self.term, self.place = (word_of[at] if len(begins) else at), place
+        # Every worker gets these, so they are kept small.
+        self.term, self.place = (word_of[at] if len(begins) else at).astype(np.int32), place.astype(np.int16)
 
     def rarest_first(self, term: np.ndarray, count: np.ndarray) -> None:
         """Order each window's words by how often they occur in the whole index."""

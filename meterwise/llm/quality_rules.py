@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.arrays import RunHashes, mixed, slices, spread, text_bytes, word_spans
+from meterwise.llm.arrays import RunHashes, mixed, slices, spread, text_bytes, word_numbers, word_spans
 
 PIECE_BYTES = 2 << 20
 #: Words in a window whose repetitions count.
@@ -74,7 +74,6 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
     begins_char = (data & 0xC0) != 0x80
     word_chars = within(begins_char & (np.cumsum(in_word[:-1], dtype=np.int8) > 0))
 
-    hashes = RunHashes(data)
     edge = np.zeros(len(data) + 2, bool)
     edge[1:-1] = data == 0x0A
     edge[offsets] = True
@@ -85,14 +84,20 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
     line_starts, line_ends = line_starts[filled], line_ends[filled]
     line_ends = line_ends - (data[line_ends - 1] == 0x0A)
     line_of = np.searchsorted(offsets, line_starts, "right") - 1
-    owner = mixed(np.arange(size, dtype=np.uint64) + np.uint64(1))
-    _, kept = np.unique(hashes.of(line_starts, line_ends) ^ owner[line_of], return_index=True)
+    line, contents = word_numbers(data, line_starts, line_ends)
+    _, kept = np.unique(line_of * (len(contents) + 1) + line, return_index=True)
     n_lines = np.bincount(line_of, minlength=size)
 
     runs = spread(np.cumsum(n_words) - n_words, np.maximum(n_words - REPEAT + 1, 0))
-    codes = RunHashes(hashes.of(starts, ends)).of(runs, runs + REPEAT) ^ owner[document[runs]]
-    order = np.argsort(codes)
+    words = word_numbers(data, starts, ends)[0]
+    codes = RunHashes(mixed(words.astype(np.uint64) + np.uint64(1))).of(runs, runs + REPEAT) ^ mixed(document[runs].astype(np.uint64))
+    order = np.argsort(codes, kind="stable")
     same = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    first, second = runs[order[same]], runs[order[same + 1]]
+    equal = document[first] == document[second]
+    for k in range(REPEAT):
+        equal &= words[first + k] == words[second + k]
+    same = same[equal]
     change = np.zeros(len(starts) + 1, np.int64)
     twice = np.unique(runs[order[np.concatenate([same, same + 1])]]) if len(same) else runs[:0]
     np.add.at(change, twice, 1)
@@ -155,8 +160,9 @@ def learn_rules(
         .orderBy(F.xxhash64("labelled"), "labelled", "quality")
         .limit(most_labelled)
     )
-    rows = documents.join(F.broadcast(chosen), F.col(doc_id).cast("long") == F.col("labelled"))
-    found = text_statistics(rows, text, ["labelled", "quality"]).select("document.*", *COUNTS).toPandas()
+    texts = documents.select(F.col(doc_id).cast("long").alias("named"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), F.col("named") == F.col("labelled"))
+    found = text_statistics(rows, carry=["labelled", "quality"]).select("document.*", *COUNTS).toPandas()
     found = found.sort_values(["labelled", "quality", *COUNTS])
     values = {
         name: found[part].to_numpy() / np.maximum(found[whole].to_numpy(), 1)

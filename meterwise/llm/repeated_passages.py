@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterwise.llm.arrays import RunHashes, spread, text_bytes, word_spans
+from meterwise.llm.arrays import RunHashes, spread, text_bytes, word_codes, word_spans
 from meterwise.llm.shared_windows import Comparison, remove_later_windows, removed_runs
 from meterwise.llm.suffix_array import common_prefixes, suffix_array
 
@@ -116,7 +116,7 @@ def _shared_with_smaller(documents: list[int], prefixes: list[int]) -> list[int]
 def _word_codes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     starts, ends, document = word_spans(data, offsets)
-    return RunHashes(data).of(starts, ends), np.searchsorted(document, np.arange(len(offsets))), starts, ends
+    return word_codes(data, starts, ends), np.searchsorted(document, np.arange(len(offsets))), starts, ends
 
 
 def _kept_words(column: pa.ChunkedArray, split: tuple, removed: np.ndarray) -> dict[str, pa.Array]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from meterwise.session import run_dir
 
+#: Where this process has written the tables that it still refers to.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,4 +30,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
             spark.conf.unset(_FREE_SHUFFLES)
         else:
             spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` gave. Frames derived from it can't be read again."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

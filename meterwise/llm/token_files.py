@@ -1,7 +1,7 @@
 """Writes a corpus as compressed token ids and reads it back.
 
 A file set is a folder of two Parquet tables. ``lengths`` has the code length of each token id.
-``blocks`` has the documents by ascending id, about a million tokens to a row:
+``blocks`` has the documents by ascending id, about two million tokens to a row:
 
 - ``part`` and ``block``: the order of the blocks;
 - ``doc_ids`` and ``sizes``: the documents in the block and their numbers of tokens;
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.arrays import binaries, slices
 from meterwise.llm.huffman import Code, code_lengths
-from meterwise.llm.storage import stored
+from meterwise.llm.storage import discard, stored
 from meterwise.llm.tokens import encode
 
-#: Text in a partition, and in a block.
+#: Text in a partition, and in a block. Larger blocks take less time, as each different piece of text in a
+#: block is encoded once.
 PART_BYTES = 24 << 20
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 8 << 20
 #: Longest code, unless the number of different ids needs more.
 LONGEST = 16
 
@@ -56,6 +57,7 @@ def write_token_files(
     table = [(int(k), int(lengths[k])) for k in np.flatnonzero(lengths)]
     spark.createDataFrame(table, "id long, length int").coalesce(1).write.parquet(f"{path}/lengths")
     raw.mapInArrow(lambda batches: _packed(batches, lengths), _PACKED).write.parquet(f"{path}/blocks")
+    discard(raw)
 
 
 _PACKED = "part int, block int, doc_ids binary, sizes binary, n_tokens long, bits binary, offsets binary"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from meterwise.llm.arrays import SPACES, RunHashes, spread, text_bytes
+from meterwise.llm.arrays import SPACES, pieces, spread, text_bytes
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
@@ -18,16 +19,17 @@ _TOGETHER = 2000
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer of a file, and which of its tokens begin with a blank."""
+    """The tokenizer of a file, which of its tokens begin with a blank, and a pattern of those that
+    stand for themselves in a text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     begins = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, number in tokenizer.get_vocab().items():
         begins[number] = token.startswith("Ġ")
-    return tokenizer, begins
+    names = [re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, begins, re.compile(b"|".join(names) or b"(?!)")
 
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -35,17 +37,21 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     that splits text before blanks.
 
     A text may be cut before a blank that has a visible ASCII character on either side: a token
-    starts there whatever surrounds the piece. Names of special tokens count as ordinary text.
+    starts there whatever surrounds the piece. That doesn't hold beside the names of special tokens, so
+    texts with one are encoded whole.
     """
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     visible = _VISIBLE[data]
     cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:]) if len(data) > 2 else False
+    for name in _tokenizer(path)[2].finditer(np.ascontiguousarray(data)):
+        text = int(np.searchsorted(offsets, name.start(), "right"))
+        cut[offsets[text - 1] : offsets[text]] = False
     cut[offsets] = True
-    at = np.flatnonzero(cut)
-    starts, ends = at[:-1], at[1:]
-    _, first, piece_of = np.unique(RunHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-    ids, sizes = _encode_pieces(data, starts[first], ends[first], path)
+    starts = np.flatnonzero(cut)
+    piece_of, contents = pieces(data, starts)
+    data, bounds = text_bytes(contents)
+    ids, sizes = _encode_pieces(data, bounds[:-1], bounds[1:], path)
     begins = np.cumsum(sizes) - sizes
     per_piece = np.append(0, np.cumsum(sizes[piece_of]))
     return ids[spread(begins[piece_of], sizes[piece_of])], np.diff(per_piece[np.searchsorted(starts, offsets)])
@@ -57,7 +63,7 @@ def _encode_pieces(data, starts, ends, path) -> tuple[np.ndarray, np.ndarray]:
     Pieces of one blank and visible text go to the tokenizer many at a time: the ids of a piece end
     where the next token begins with a blank.
     """
-    tokenizer, begins_blank = _tokenizer(path)
+    tokenizer, begins_blank, _ = _tokenizer(path)
     blanks = np.append(0, np.cumsum(SPACES[data]))
     plain = (blanks[ends] - blanks[starts] == 1) & (ends - starts > 1)
     plain[plain] = (data[starts[plain]] == 0x20) & _VISIBLE[data[ends[plain] - 1]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -107,3 +108,25 @@ def test_conversations_that_use_the_same_ids(spark):
         (2, "call_1"): (0, "two", True),
         (None, "call_1"): (0, "none", False),
     }
+
+
+def test_a_call_that_uses_several_results(spark):
+    # Invented calls: c uses a and b, b uses a; x and y use each other, and z uses y and a.
+    links = {"a": [None], "b": ["a"], "c": ["b", "a"], "d": ["a", "c", "gone"], "x": ["y"], "y": ["x"], "z": ["a", "y"]}
+    links |= {f"n{k}": [f"n{j}" for j in (k - 1, k - 2, k - 5) if j >= 0] or [None] for k in range(40)}
+    calls = [(None, name, after, "t", '{"limit": 2.0, "more": 123456789012345678901234}') for name, ups in links.items() for after in ups]
+    got = format_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, after string, tool string, arguments string"),
+        spark.createDataFrame([], "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("t", "limit", "integer", True), ("t", "more", "integer", True)], "tool string, name string, type string, required boolean"),
+    ).collect()
+    want = {"a": 0, "b": 1, "c": 2, "d": 3, "x": None, "y": None, "z": None} | {f"n{k}": k for k in range(40)}
+    assert len(got) == len(want) and {r.call_id: r.level for r in got} == want
+    assert {r.call_id: r.problems for r in got} == {name: ["no result"] + ["unknown call"] * (name == "d") for name in want}
+
+
+def test_malformed_tags_take_little_time():
+    begin = time.monotonic()
+    for part in ("<script ", "<a ", '<a "', "<!", "<div>", "</ul></div>"):
+        extract(part * (1_000_000 // len(part)))
+    assert time.monotonic() - begin < 60

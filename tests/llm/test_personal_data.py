@@ -36,6 +36,10 @@ def test_patterns_equal_plain_expressions():
         assert pattern_spans(text) == want, text
 
 
+def test_numbers_without_end():
+    assert pattern_spans("0" * 5000 + "1.1.1.1 " + "9" * 5000 + ".1.1.1") == [("ip", 0, 5007)]
+
+
 def _texts(rng, count):
     """Invented addresses and numbers between invented words."""
     for _ in range(count):

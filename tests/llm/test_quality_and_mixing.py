@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hard_texts import thue_morse
 from meterwise.llm.mixing import mix_sources
 from meterwise.llm.quality_rules import COUNTS, cover, learn_rules, measure, text_statistics, verdict
 
@@ -36,7 +37,7 @@ def test_statistics():
     texts = [None, "", " ", "\n\n", "a", "\na\na", "a\n a\na", "é\né\n", "x " * 40] + [
         "".join(rng.choice(["a", "é ", " b ", "\n", "#", "A ", "\n a", "\t"]) for _ in range(rng.randrange(120)))
         for _ in range(500)
-    ]
+    ] + ["\n".join(thue_morse("ab", 1024)), " ".join(thue_morse("ab", 4096, " ")), " ".join(thue_morse("ab", 2048) * 5)]
     found = measure(pa.array(texts))
     assert [dict(zip(COUNTS, row, strict=True)) for row in np.stack(found, 1).tolist()] == [_counts(t) for t in texts]
 

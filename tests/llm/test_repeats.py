@@ -9,6 +9,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from hard_texts import thue_morse
 from meterwise.llm import shared_windows
 from meterwise.llm.repeated_passages import factors_of_earlier, remove_repeated_passages
 from meterwise.llm.repeated_strings import remove_repeated_strings
@@ -131,3 +132,15 @@ def test_suffix_arrays_match_sorting():
             while text[before + same] == text[after + same]:
                 same += 1
             assert shared[after] == same
+
+
+@pytest.mark.parametrize("size", [1024, 4096])
+def test_texts_with_equal_sums(spark, size):
+    first, second = thue_morse("ab", size)
+    common = " ".join(f"w{k}" for k in range(49))
+    rows = [(1, f"{common} {first}"), (2, f"{common} {second}"), (3, first), (4, second * 2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {row.doc_id: row.kept for row in remove_repeated_passages(frame).collect()}
+    assert got == dict(rows)
+    want = _without_later_windows([(number, text.encode()) for number, text in rows], 50)
+    assert {row.doc_id: bytes(row.kept) for row in remove_repeated_strings(frame).collect()} == {k: bytes(v) for k, v in want.items()}

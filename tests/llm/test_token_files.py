@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from hard_texts import thue_morse
 from meterwise.llm import token_files
 from meterwise.llm.huffman import STRETCH, Code, code_lengths
 from meterwise.llm.token_files import read_token_files, write_token_files
@@ -27,14 +28,13 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(PATH)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(PATH)
 
 
 def test_ids_equal_those_of_whole_texts(tokenizer):
     rng = random.Random(2)
-    texts = ODD + ["".join(rng.choice(" \n\tab1.'é ,s") for _ in range(rng.randrange(50))) for _ in range(3000)]
+    texts = ODD + ["a  <|endoftext|>  b ", " <|endoftext|>", "<|endoftext|>" * 3, "<|endof", "text|> c", "  <|endoftext|>\n x y"]
+    texts += thue_morse("ab", 4096) + thue_morse("ab", 1024) + ["".join(rng.choice(" \n\tab1.'é ,s") for _ in range(rng.randrange(50))) for _ in range(3000)]
     ids, sizes = encode(pa.array(texts), PATH)
     parts = np.split(ids, np.cumsum(sizes)[:-1])
     for text, part in zip(texts, parts, strict=True):
