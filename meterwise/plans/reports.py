@@ -192,9 +192,11 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     """The 40-column daily snapshot of each existing organization against its plan caps.
 
     The day-keyed metrics (each at most one row per day and organization) are stacked into one
-    frame and folded by a single aggregate, so the wide organization x day base is joined once for
-    them, and the organization-keyed metrics join before the rows fan out to days. All counts over
-    the organization resource export come from one scan of it.
+    frame and folded by a single aggregate, and product usage comes as its changes. These and the
+    organizations are dealt out by organization alone, and rows fan out to days where they lie. With
+    :data:`~meterwise.session.BY_PART_OF_KEY` the last joins then need no further shuffle, so what is
+    moved grows with changes, not with organizations times days. All counts over the organization
+    resource export come from one scan of it.
     """
     first, last = as_date(start), as_date(end)
     t = tables
@@ -203,7 +205,6 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
         resources.integration_counts(t["account_integration"], first, last),
         resources.ad_account_counts(t["account_integration"], t["account_integration_profiles"], t["ad_entity"], first, last),
         resources.org_resource_daily_metrics(t["org_resource"], first, last),
-        usage.asin_count_as_of(t["segment_version"], t["segment"], org, first, last).withColumnRenamed("asin_count", "asin_usage"),
     ]
     stacked = day_keyed[0]
     for frame in day_keyed[1:]:
@@ -223,7 +224,12 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     per_org = attrs.join(entity, "organization_id", "inner").join(org_keyed, "organization_id", "left")
     first_day = F.greatest(F.col("created_date"), date_lit(first))
     days = F.when(first_day <= date_lit(last), F.sequence(first_day, date_lit(last), F.expr("INTERVAL 1 DAY")))
-    report = per_org.withColumn("day", F.explode(days)).join(folded, ["day", "organization_id"], "left")
+    periods = Periods.days(first, last)
+    changes = usage.asin_count_changes(t["segment_version"], t["segment"], org, periods).repartition("organization_id")
+    used = changes.select("organization_id", periods.each().alias("day"), F.col("asin_count").alias("asin_usage"))
+    report = per_org.repartition("organization_id").withColumn("day", F.explode(days))
+    for part in (folded.repartition("organization_id"), used):
+        report = report.join(part, ["organization_id", "day"], "left")
     return report.withColumn("day", F.col("day").cast("timestamp_ntz")).select(*ORG_RESOURCE_COLUMNS)
 
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Lets a join on organization and day use rows that are dealt out by organization alone.
+BY_PART_OF_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 #: Settings every job expects: UTC wall clock, adaptive execution with skew splitting.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    **BY_PART_OF_KEY,
 }
 
 
@@ -48,6 +54,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run what is inside with other runtime settings, and restore those before."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output: ``spark.checkpoint.dir``.
 

@@ -1,14 +1,16 @@
 """Keep the daily billing-entity ad figures current while campaign facts stream in.
 
 Facts may arrive in any order, weeks late, repeated or restated; none is dropped for lateness.
-Each batch converts its facts at the day's rate and stores the per-(day, campaign) partial sums
-under its batch id. Sums are associative, so the current per-campaign figures are the sums of all
-stored partials, and a day's billing rows are recomputed from them whenever a batch touches the
-day, which then has its CSV file rewritten in full.
+Each batch converts its facts at the day's rate and adds them up per day and campaign. For every day
+that it touches, it reads the day's stored sums, adds its own and stores the new ones in a folder of
+the batch and day. A list of which batch has each day's latest sums goes with every batch. So a batch
+reads the days it changes and no others, however long the history, and running it again after a
+failure starts from the same sums. Each changed day has its CSV file rewritten in full.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from meterwise.operators.ad_spend import COST, DEFAULT_CURRENCY, SALES
 from meterwise.plans.exports import BILLING_DAILY_FILE
 from meterwise.schemas import CAMPAIGN_FACT
 from meterwise.sinks import csv_period_export
-from meterwise.streaming.common import batch_path, file_stream, read_batches, run_to_end
+from meterwise.streaming.common import batch_path, file_stream, keep_parameters, last_batch, run_to_end
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("report_date", T.DateType()),
@@ -31,10 +33,22 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def current_facts_usd(spark: SparkSession, state: str) -> DataFrame:
-    """Per (day, campaign) converted sums over every committed batch."""
-    partials = read_batches(spark, f"{state}/partials", PARTIAL_SCHEMA)
-    return partials.groupBy("report_date", "campaign_id").agg(F.sum(SALES).alias(SALES), F.sum(COST).alias(COST))
+def latest_sums(spark: SparkSession, state: str, before: int | None = None) -> dict[dt.date, int]:
+    """For each day of the range with facts, the batch that has its latest sums."""
+    batch = last_batch(spark, f"{state}/latest", before)
+    if batch is None:
+        return {}
+    rows = spark.read.schema("report_date date, batch long").parquet(batch_path(f"{state}/latest", batch)).collect()
+    return {row.report_date: row.batch for row in rows}
+
+
+def stored_sums(spark: SparkSession, state: str, days: Mapping[dt.date, int]) -> DataFrame:
+    """Converted sums per day and campaign, of some days as a batch has stored each."""
+    if not days:
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    folders = [f"{batch_path(f'{state}/days', batch)}/report_date={day}" for day, batch in days.items()]
+    stored = spark.read.schema(PARTIAL_SCHEMA).option("basePath", f"{state}/days").parquet(*folders)
+    return stored.select(*PARTIAL_SCHEMA.names)
 
 
 def _rows(tables: Mapping[str, DataFrame], facts_usd: DataFrame, start, end) -> DataFrame:
@@ -57,10 +71,12 @@ def billing_entity_ad_stream(
 ) -> DataFrame:
     """Consume the fact stream at ``facts_path`` until caught up; returns the current rows.
 
-    ``state`` holds the checkpoint and the stored partial sums; reuse it to resume. ``tables``
-    holds the static tables (organization, integrations, links, ad entities, rates, calendar).
+    ``state`` holds the checkpoint and the stored sums; reuse it to resume, with the same range and
+    currency. ``tables`` holds the static tables (organization, integrations, links, ad entities,
+    rates, calendar).
     """
     first, last = as_date(start), as_date(end)
+    keep_parameters(spark, state, start=first, end=last, currency=currency)
     rates = ad_spend.rates_for_join(tables["currency_conversion"], first, last, currency)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -73,13 +89,25 @@ def billing_entity_ad_stream(
                 F.sum(F.col("cost") * F.col("rate")).cast(PARTIAL_SCHEMA[COST].dataType).alias(COST),
             )
         )
+        session = batch.sparkSession
         target = batch_path(f"{state}/partials", batch_id)
         partial.write.mode("overwrite").parquet(target)
+        added = session.read.schema(PARTIAL_SCHEMA).parquet(target)
         # The days a batch changed are at most the days of the range.
-        stored = batch.sparkSession.read.parquet(target)
-        changed = sorted(r.report_date for r in stored.select("report_date").distinct().collect())
+        changed = sorted(r.report_date for r in added.select("report_date").distinct().collect())
+        latest = latest_sums(session, state, before=batch_id)
+        if changed:
+            earlier = stored_sums(session, state, {day: latest[day] for day in changed if day in latest})
+            sums = earlier.unionByName(added).groupBy("report_date", "campaign_id").agg(
+                *[F.sum(name).cast(PARTIAL_SCHEMA[name].dataType).alias(name) for name in (SALES, COST)]
+            )
+            sums.write.mode("overwrite").partitionBy("report_date").parquet(batch_path(f"{state}/days", batch_id))
+        latest |= dict.fromkeys(changed, batch_id)
+        session.createDataFrame(list(latest.items()), "report_date date, batch long").coalesce(1).write.mode("overwrite").parquet(
+            batch_path(f"{state}/latest", batch_id)
+        )
         if changed:
-            facts_usd = current_facts_usd(batch.sparkSession, state).where(F.col("report_date").isin(changed))
+            facts_usd = stored_sums(session, state, dict.fromkeys(changed, batch_id))
             csv_period_export(_rows(tables, facts_usd, first, last), "report_date_day", changed, output,
                               BILLING_DAILY_FILE.format, [F.asc("billing_entity_id")])
 
@@ -91,4 +119,4 @@ def billing_entity_ad_stream(
         .start()
     )
     run_to_end(query)
-    return _rows(tables, current_facts_usd(spark, state), first, last)
+    return _rows(tables, stored_sums(spark, state, latest_sums(spark, state)), first, last)

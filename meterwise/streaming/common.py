@@ -38,6 +38,34 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
+def keep_parameters(spark: SparkSession, state: str, **parameters: object) -> None:
+    """Note what a stream's stored state was made for, or fail if that was something else.
+
+    Stored figures hold for one range and currency, so a stream can't go on with others.
+    """
+    given = {name: str(value) for name, value in parameters.items()}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/parameters/_SUCCESS")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        kept = {row.name: row.value for row in spark.read.schema("name string, value string").parquet(f"{state}/parameters").collect()}
+        changed = [f"{name} {kept.get(name)}, not {value}" for name, value in given.items() if kept.get(name) != value]
+        if changed:
+            raise ValueError(f"the stream's state in {state} was made for {', '.join(changed)}; use a new state folder")
+        return
+    spark.createDataFrame(list(given.items()), "name string, value string").coalesce(1).write.mode("overwrite").parquet(f"{state}/parameters")
+
+
+def last_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The latest batch with a finished folder under ``root``, or the latest one before another."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(context._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    numbers = [int(status.getPath().getName().partition("=")[2]) for status in fs.listStatus(path) if "batch_id=" in status.getPath().getName()]
+    finished = (n for n in sorted(numbers, reverse=True) if before is None or n < before)
+    return next((n for n in finished if fs.exists(context._jvm.org.apache.hadoop.fs.Path(f"{batch_path(root, n)}/_SUCCESS"))), None)
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to consume its input, surfacing any failure."""
     query.awaitTermination()

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from meterwise.functions.periods import Periods
 from meterwise.operators import usage
 from meterwise.schemas import SEGMENT_VERSION
-from meterwise.streaming.common import batch_path, file_stream, read_batches, run_to_end
+from meterwise.streaming.common import batch_path, file_stream, keep_parameters, read_batches, run_to_end
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()),
@@ -46,6 +46,7 @@ def asin_count_stream(
 ) -> DataFrame:
     """Consume the version stream at ``versions_path`` until caught up; returns the current counts."""
     periods = Periods.months(start, end)
+    keep_parameters(spark, state, start=periods.first, end=periods.last)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -12,6 +12,8 @@ from fixtures import frame, organizations, segments
 from meterwise import jobs
 from meterwise.functions.periods import Periods
 from meterwise.operators import usage
+from meterwise.plans import reports
+from meterwise.session import BY_PART_OF_KEY, settings
 from meterwise.sources import load_tables
 
 
@@ -209,6 +211,17 @@ def test_daily_count_matches_the_set_model(spark, seed):
     assert got == want
 
 
+def test_the_resource_snapshot_moves_no_row_per_day(spark, data_root):
+    tables = load_tables(spark, str(data_root / "sf0.001"))
+    with settings(spark, BY_PART_OF_KEY | {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        df = reports.org_resource_daily(tables, "2024-12-01", "2024-12-31")
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    # From the row that lists an organization's days up to the top, nothing is dealt out anew.
+    at = next(k for k, line in enumerate(plan) if "Generate explode(CASE" in line)
+    above = [line for k, line in enumerate(plan[:at]) if line.index("*" if "*" in line else "E") < plan[at].index("*")]
+    assert above and not any("Exchange" in line for line in above)
+
+
 def test_daily_count_plans_no_python_or_cartesian_operators(spark, data_root):
     t = load_tables(spark, str(data_root / "sf0.001"), ["segment_version", "segment", "organization"])
     df = usage.asin_count_as_of(t["segment_version"], t["segment"], t["organization"], "2024-01-01", "2024-06-30")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterwise import jobs
+from meterwise.plans import reports
 from meterwise.sources import load_tables, read_table
-from meterwise.streaming.billing import billing_entity_ad_stream
+from meterwise.streaming.billing import billing_entity_ad_stream, latest_sums
 from meterwise.streaming.resources import automation_counts_stream
 from meterwise.streaming.usage import asin_count_stream
 
@@ -49,6 +52,23 @@ def test_billing_stream_resumes_and_rewrites_changed_days(spark, data_root, tmp_
         assert written.read_bytes() == (batch_out / "daily_billing_entity_ad_data" / written.name).read_bytes()
 
 
+def test_billing_stream_reads_only_the_days_it_changes(spark, data_root, tmp_path):
+    location, state = str(data_root / "sf0.001"), str(tmp_path / "state")
+    facts = read_table(spark, location, "campaign_fact")
+    tables = load_tables(spark, location, [n for n in jobs.AD_TABLES if n != "campaign_fact"])
+    days = ("2024-05-01", "2024-05-04")
+    for number, day in enumerate(("2024-05-01", "2024-05-03", "2024-05-01")):
+        facts.where(F.col("report_date") == day).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        result = billing_entity_ad_stream(spark, str(tmp_path / "inbox"), tables, *days, state, str(tmp_path / "out"))
+        assert latest_sums(spark, state)[dt.date.fromisoformat(day)] == number
+    twice = facts.where("report_date = '2024-05-01'")
+    expected = reports.billing_entity_ad_daily(tables | {"campaign_fact": facts.where("report_date = '2024-05-03'").unionByName(twice).unionByName(twice)}, *days)
+    assert _same(result, expected)
+    for changed in ((*days, "EUR"), ("2024-05-02", days[1], "USD")):
+        with pytest.raises(ValueError, match="was made for"):
+            billing_entity_ad_stream(spark, str(tmp_path / "inbox"), tables, *changed[:2], state, str(tmp_path / "out"), changed[2])
+
+
 def test_usage_stream_counts_fall_and_rise_to_the_batch_result(spark, data_root, tmp_path):
     location = str(data_root / "sf0.001")
     files = _split(spark, read_table(spark, location, "segment_version"), tmp_path / "all", 3)
