@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from meterwise.llm.arrays import slices, text_bytes, word_spans
 from meterwise.llm.storage import stored
 
-#: Classes of the drawing order; only those from where a source is nearly full are sorted.
+#: The drawing order has classes, each with at most one in this many of a source's documents on average.
+#: Only those from where a source is nearly full are sorted.
 CLASSES = 4096
 #: Documents of a source that are gone through one by one at a time, and the rest of their class.
 AT_A_TIME = 4096
@@ -30,14 +31,17 @@ def mix_sources(
     size of the whole corpus by them. No target exceeds ``most_copies`` times its source's size;
     the excess is shared by the others.
 
-    Each document is due target / source size copies. The whole part is certain. The fraction is the
-    odds of inclusion for one more: documents are ranked by random odds divided by these, and each is
-    taken if its size fits what the source still lacks then; those that don't fit are passed over.
-    The last place goes to the document whose size fits the rest best. The random odds are a hash of the id, so reruns agree, and repeated
-    rows share their draw.
-
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
-    (words, repeats counted), one row per input row. Other columns are left out.
+    Long documents show how texts hang together, so they have better chances than short ones: within
+    a source, the copies that a document is due grow with the binary digits of its size, up to
+    ``most_copies`` (:func:`copies_due`). The whole part is certain. The fraction is the chance of one
+    more: documents are ranked by random odds divided by the odds of that chance, and each is taken if
+    its size fits what the source still lacks then; those that don't fit are passed over. The last
+    place goes to the document whose size fits the rest best, so short ones gain a little there. The
+    random odds are a hash of the id, so
+    reruns agree, and repeated rows share their draw.
+
+    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``due``, ``copies`` and
+    ``taken`` (words, repeats counted), one row per input row. Other columns are left out.
     """
     rows = documents.select(
         F.col(doc_id).cast("long").alias("doc_id"),
@@ -46,15 +50,15 @@ def mix_sources(
     )
     sized = stored(rows.mapInArrow(_sized, "doc_id long, source string, size long"), "mixing")
     targets = stored(source_targets(sized, weights, most_copies), "mixing")
-    due = F.col("target") / F.col("source_size")
+    shares = stored(copies_due(sized, targets, most_copies), "mixing")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col("due") - F.floor("due")
     odds = draw / (1 - draw) * (1 - chance) / chance
     ranked = stored(
-        sized.join(targets, sized["source"].eqNullSafe(targets["of"]))
-        .withColumn("due", F.when(F.col("source_size") > 0, due).otherwise(0.0))
-        .withColumn("place", F.when(chance > 0, odds / (1 + odds)))
-        .withColumn("class", F.when(chance > 0, F.floor(draw * CLASSES)))
+        sized.join(shares, sized["source"].eqNullSafe(shares["of"]) & (_digits() == shares["digits"]))
+        .withColumn("place", F.when(chance > 0, odds))
+        # A step in the logarithm of the odds holds at most a quarter of its width of all draws.
+        .withColumn("class", F.when(chance > 0, F.floor(F.log(odds) * (CLASSES / 4))))
         .select("doc_id", "source", "size", "number", "source_size", "target", "due", "place", "class"),
         "mixing",
     )
@@ -76,7 +80,7 @@ def mix_sources(
             "left",
         )
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "due", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
@@ -107,6 +111,33 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most_copies: int)
     )
 
 
+def _digits() -> Column:
+    """Binary digits of a document's size."""
+    return F.length(F.bin("size"))
+
+
+def copies_due(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """The rows of :func:`source_targets` for each number of binary ``digits`` of sizes, with the copies ``due``.
+
+    These are in proportion to the digits, but at most ``most_copies``; what the longest documents
+    can't take is shared by the others. All sizes times their copies add up to the target.
+    """
+    words = sized.groupBy(F.col("source").alias("named"), _digits().alias("digits")).agg(F.sum("size").alias("words"))
+    order = Window.partitionBy("number").orderBy(F.desc("digits"))
+    longer, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    wanted = F.col("target") - most_copies * F.coalesce(F.sum("words").over(longer), F.lit(0))
+    weight = F.sum(F.col("words") * F.col("digits")).over(rest)
+    # Where all documents are due as often as they may, rounding must not leave some a little short.
+    full = F.col("level") * F.col("digits") >= most_copies * (1 - 1e-9)
+    shared = F.max(F.when(~full, F.struct("digits", "level"))).over(Window.partitionBy("number"))["level"]
+    return (
+        words.join(targets, words["named"].eqNullSafe(targets["of"]))
+        .withColumn("level", F.when(weight > 0, wanted / weight).otherwise(0.0))
+        .withColumn("due", F.when(full, F.lit(float(most_copies))).otherwise(shared * F.col("digits")))
+        .select("of", "number", "source_size", "target", "digits", "due")
+    )
+
+
 def _first_places(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mark the documents that are drawn, and say what each source lacks then.
 
@@ -157,7 +188,7 @@ def _first_places(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     for step in steps:
         seen = (others["number"] == step["of"]) & F.col("class").between(F.col("start"), F.col("stop"))
         others = others.join(step, seen & _comes_nearer(), "left_anti")
-    early = F.col("class") < F.coalesce("end_class", F.lit(CLASSES))
+    early = F.col("class").isNotNull() & (F.col("end_class").isNull() | (F.col("class") < F.col("end_class")))
     others = (
         others.join(wanted, others["number"] == wanted["wants"])
         .join(first, others["number"] == first["ending"], "left")

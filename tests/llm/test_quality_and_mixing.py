@@ -116,3 +116,22 @@ def test_one_long_text_does_not_end_the_draw(spark):
         frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
         got = mix_sources(frame, weights=(1, 3), seed=seed).where("source = 'a'").collect()
         assert abs(sum(row.taken for row in got) - got[0].target) <= 5
+
+
+def test_documents_are_taken_as_often_as_they_are_due(spark):
+    sizes = [1 + k * k % 97 for k in range(300)] + [400] * 20
+    draws = 60  # equal sources, each with a draw of its own; every other one gives 2/5 of its words, the rest 8/5
+    rows = [(draw * 1000 + k, f"{draw:02d}", size) for draw in range(draws) for k, size in enumerate(sizes)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, n int").withColumn("text", F.expr("repeat('w ', n)"))
+    copies, due = Counter(), {}
+    for row in mix_sources(frame, weights=(1, 4)).collect():
+        kind = int(row.source) % 2, row["size"].bit_length()
+        copies[kind] += row.copies
+        due[kind] = row.due
+    held = Counter(size.bit_length() for size in sizes)
+    for (often, digits), copies_due in due.items():
+        # The last places of each draw go to documents that fit, which are mostly short.
+        assert abs(copies[often, digits] / (draws / 2) - copies_due * held[digits]) < 2 + 0.03 * held[digits]
+    for often, share in enumerate((0.4, 1.6)):
+        assert sum(due[often, size.bit_length()] * size for size in sizes) == pytest.approx(share * sum(sizes))
+        assert due[often, 9] == pytest.approx(min(3, 3 * due[often, 3]))
