@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.periods import Periods, as_date, date_lit, ts_lit
-from meterwise.operators import ad_spend, entitlements, existing, quality, resources, usage
+from meterwise.operators import ad_spend, entitlements, existing, organizations, quality, resources, usage
 from meterwise.plans import exports, reports
 from meterwise.schemas import TABLES
-from meterwise.session import run_dir
+from meterwise.session import materialize, run_dir
 from meterwise.sources import load_tables, read_table, stage_snapshot
 from meterwise.sources.warehouse import parquet_path
 
@@ -87,6 +87,33 @@ def enabled_segment_counts(spark: SparkSession, location: str) -> DataFrame:
     return entitlements.enabled_segment_counts(read_table(spark, location, "segment"))
 
 
+# -- organizations -----------------------------------------------------------------------------------
+def linked_organizations(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of organizations that share advertising profiles or customer-relationship ids."""
+    t = _load(spark, location, ("organization", "account_integration", "account_integration_profiles"))
+    return organizations.linked_organizations(*t.values())
+
+
+def organization_access_review(spark: SparkSession, location: str) -> DataFrame:
+    """Permissions each organization really holds beside those the reports credit it with."""
+    t = _load(spark, location, ("organization", "permission_grant", "organization_group_members"))
+    return organizations.organization_access_review(*t.values())
+
+
+def organization_history_update(spark: SparkSession, location: str, today=None, history: str | None = None, output: str | None = None) -> DataFrame:
+    """Record the organizations' changes since the last run, in a new copy of their history.
+
+    ``history`` is the folder that the last run wrote to (``location`` by default). The table goes to
+    ``output``, a new folder, as ``organization_history``; the next run takes that as its ``history``.
+    """
+    before = read_table(spark, history or location, "organization_history")
+    after = organizations.organization_history_update(read_table(spark, location, "organization"), before, today or dt.date.today())
+    if output is None:
+        return materialize(after, "organization_history")
+    after.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/organization_history")
+    return read_table(spark, output, "organization_history")
+
+
 # -- usage metering ---------------------------------------------------------------------------------
 def _periods(mode: str, start, end) -> Periods:
     kind = "months" if mode == "month" else "usage_days"
@@ -279,6 +306,11 @@ def billing_entity_ad_adjustments(spark: SparkSession, location: str, start=None
     return ad_spend.billing_entity_ad_adjustments(*_ad(spark, location), *_window("ad_days", start, end), cut, currency)
 
 
+def agency_client_statement(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
+    """Monthly sales and cost behind each billing entity's bill, by client organization."""
+    return ad_spend.agency_client_statement(*_ad(spark, location), *_window("ad_months", start, end), currency)
+
+
 def billing_entity_ad_monthly(spark: SparkSession, location: str, start=None, end=None, currency: str = ad_spend.DEFAULT_CURRENCY) -> DataFrame:
     """Monthly sums and active days per billing entity, over the daily report's days in range."""
     return reports.billing_entity_ad_monthly(_load(spark, location, AD_TABLES), *_window("ad_months", start, end), currency)
@@ -454,6 +486,7 @@ def sql_params(name: str) -> dict[str, str]:
         "asin_usage_daily_at_day": "usage_days",
         "asin_usage_daily_export": "usage_report_days",
         "daily_vs_monthly_usage_gap": "usage_report_days",
+        "agency_client_statement": "ad_months",
         "billing_entity_ad_monthly": "ad_months",
         "billing_entity_monthly_summary": "ad_months",
     }
@@ -466,7 +499,7 @@ def sql_params(name: str) -> dict[str, str]:
                 "automation_counts_stream"}
     kind = kinds.get(name) or ("ad_days" if name in ad else "resource_days" if name in resource else "months")
     start, end = WINDOWS[kind]
-    params = {"start": start, "end": end, "cutoff": LATE_CUTOFF}
+    params = {"start": start, "end": end, "cutoff": LATE_CUTOFF, "today": dt.date.today().isoformat()}
     if name == "asin_usage_month_over_month":
         first = as_date(start)
         before = dt.date(first.year - 1, 12, 1) if first.month == 1 else dt.date(first.year, first.month - 1, 1)

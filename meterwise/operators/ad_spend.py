@@ -251,6 +251,36 @@ def billing_rows_from_facts(organization: DataFrame, account_integration: DataFr
     )
 
 
+def agency_client_statement(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, campaign_fact: DataFrame, currency_conversion: DataFrame, calendar: DataFrame, start, end, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """What each client organization adds to its billing entity's figures, by month.
+
+    Only days on which the entity is billed count. Campaigns that several clients of an entity reach
+    are listed apart, in full for each of them, so an entity's bill is all clients' own sums plus each
+    shared campaign once. Facts are summed by entity, campaign and month before clients are attached.
+    """
+    facts_usd = campaign_facts_usd(campaign_fact, currency_conversion, start, end, currency)
+    billed = billing_rows_from_facts(
+        organization, account_integration, account_integration_profiles, ad_entity, calendar, facts_usd, start, end
+    ).select("billing_entity_id", F.col("report_date_day").alias("report_date"))
+    clients = (
+        active_org_profiles(account_integration, account_integration_profiles)
+        .join(billing_entity_resolve(organization).select("organization_id", "billing_entity_id"), "organization_id")
+        .join(campaigns(ad_entity).select(F.col("id").alias("campaign_id"), "profile_id"), "profile_id")
+        .select("billing_entity_id", "organization_id", "campaign_id").distinct()
+    )
+    reach = clients.groupBy("billing_entity_id", "campaign_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    monthly = (
+        facts_usd.join(reach, "campaign_id").join(billed, ["billing_entity_id", "report_date"], "left_semi")
+        .groupBy("billing_entity_id", "campaign_id", "shared", F.trunc("report_date", "month").alias("month"))
+        .agg(F.sum(SALES).alias("sales"), F.sum(COST).alias("cost"))
+    )
+    sums = [
+        F.sum(F.when(F.col("shared") == F.lit(shared), F.col(amount))).alias(f"{kind}_{amount}")
+        for kind, shared in (("own", False), ("shared", True)) for amount in ("sales", "cost")
+    ]
+    return monthly.join(clients, ["billing_entity_id", "campaign_id"]).groupBy("billing_entity_id", "organization_id", "month").agg(*sums)
+
+
 def billing_entity_ad_adjustments(organization: DataFrame, account_integration: DataFrame, account_integration_profiles: DataFrame, ad_entity: DataFrame, campaign_fact: DataFrame, currency_conversion: DataFrame, calendar: DataFrame, start, end, cutoff, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """How facts loaded after ``cutoff`` changed each billing entity's daily figures.
 

@@ -73,6 +73,14 @@ ORG_RESOURCE = _struct(
     ("keyword_text", _STR), ("subscription_state", _STR), ("downstream_managed", _BOOL),
     ("created_at", _TS), ("updated_at", _TS), ("updated_date", _DATE),
 )
+ORGANIZATION_HISTORY = _struct(
+    ("organization_id", _LONG), ("valid_from", _DATE), ("agency_id", _LONG), ("enabled", _BOOL),
+    ("locked", _INT), ("asin_cap", _INT), ("sov_keyword_cap", _INT), ("ad_account_cap", _INT),
+    ("dashboard_cap", _INT), ("user_cap", _INT),
+)
+ORGANIZATION_GROUP_MEMBERS = _struct(
+    ("id", _LONG), ("group_id", _LONG), ("organization_id", _LONG), ("added_at", _TS),
+)
 
 #: Every raw table the reports read, by its warehouse name.
 TABLES: dict[str, T.StructType] = {
@@ -89,3 +97,9 @@ TABLES: dict[str, T.StructType] = {
     "calendar": CALENDAR,
     "org_resource": ORG_RESOURCE,
 }
+
+#: Tables that only jobs about organizations read; a snapshot for the reports goes without them.
+ADDITIONS: dict[str, T.StructType] = {
+    "organization_history": ORGANIZATION_HISTORY,
+    "organization_group_members": ORGANIZATION_GROUP_MEMBERS,
+}

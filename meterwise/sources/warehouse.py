@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterwise.schemas import TABLES
+from meterwise.schemas import ADDITIONS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -102,7 +102,7 @@ def parquet_path(spark: SparkSession, location: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table under ``location`` and conform it to its declared schema."""
-    declared = schema if schema is not None else TABLES[name]
+    declared = schema if schema is not None else {**TABLES, **ADDITIONS}[name]
     raw = spark.read.parquet(parquet_path(spark, location, name))
     return conform(raw, declared, name)
 

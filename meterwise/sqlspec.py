@@ -3,7 +3,7 @@
 Each ``<name>.sql`` beside the operators (``operators/sql``) and reports (``plans/sql``) states one
 query in standard SQL as run by DuckDB over the raw tables registered under their names: plain
 ``IN``, ``NOT IN`` and correlated subqueries, independent of the equi-join rewrites the Spark code
-uses. Parameters are ``$start``, ``$end``, ``$currency``, ``$codename``, ``$mode`` and ``$cutoff``.
+uses. Parameters are ``$start``, ``$end``, ``$currency``, ``$codename``, ``$mode``, ``$cutoff`` and ``$today``.
 ``$_fragment`` includes ``_fragment.sql`` (``$_periods`` picks the month or instant periods by
 ``$mode``) and ``$__name`` includes the whole statement of query ``name``.
 """

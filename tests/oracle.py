@@ -9,13 +9,13 @@ from collections import Counter
 
 import duckdb
 
-from meterwise.schemas import TABLES
+from meterwise.schemas import ADDITIONS, TABLES
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, *ADDITIONS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     cursor = con.execute(sql)
     columns = [d[0] for d in cursor.description]
