@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.periods import Periods, as_date, date_lit, ts_lit
 from meterwise.operators import ad_spend, entitlements, existing, organizations, quality, resources, usage
-from meterwise.plans import comparison, exports, reports
+from meterwise.plans import comparison, dated, exports, reports
 from meterwise.schemas import TABLES
 from meterwise.session import materialize, run_dir
 from meterwise.sources import load_tables, read_table, stage_snapshot
@@ -473,6 +473,16 @@ def reports_to_today(spark: SparkSession, location: str, today=None, output: str
     return exports.reports_to_today(load_tables(spark, staged, TABLES), today or dt.date.today(), output or run_dir(spark, "exports"))
 
 
+def reports_backfill_dated(spark: SparkSession, location: str, start=None, end=None, output: str | None = None, history: str | None = None) -> DataFrame:
+    """All four reports with the organizations' agency, status and caps of each period; counts what that changes.
+
+    ``history`` is the folder with ``organization_history`` (``location`` by default).
+    """
+    recorded = read_table(spark, history or location, "organization_history")
+    tables = _load(spark, location, TABLES)
+    return dated.reports_backfill_dated(tables, recorded, *_window("ad_days", start, end), output or run_dir(spark, "exports"))
+
+
 def compare_exports(spark: SparkSession, location: str, folder: str, start=None, end=None) -> DataFrame:
     """Cells in which the CSV files below ``folder`` differ from the four reports computed now."""
     return comparison.compare_exports(_load(spark, location, TABLES), folder, *_window("ad_days", start, end))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.groups import linked_groups
@@ -74,3 +74,40 @@ def organization_history_update(organization: DataFrame, organization_history: D
         same = same & F.col(name).eqNullSafe(F.col(f"latest.{name}"))
     changed = current.join(latest, "organization_id", "left").where(~same).drop("latest")
     return history.join(changed.select("organization_id", "valid_from"), ["organization_id", "valid_from"], "left_anti").unionByName(changed)
+
+
+def organization_states(organization: DataFrame, organization_history: DataFrame, start, end) -> DataFrame:
+    """Each organization's attributes over the days of ``[start, end]``, one row per stretch without a change.
+
+    A day takes the latest history row up to it, and the organization's own values before the first one.
+    ``first`` and ``last`` are dates. History of unknown organizations is ignored; should one have several
+    rows for a day, the largest counts.
+    """
+    begins, ends = date_lit(start), date_lit(end)
+    own = organization.select(F.col("id").alias("organization_id"), F.make_date(F.lit(1), F.lit(1), F.lit(1)).alias("valid_from"), F.struct(*DATED).alias("state"))
+    recorded = (
+        organization_history.where(F.col("valid_from") <= ends)
+        .groupBy("organization_id", "valid_from").agg(F.max(F.struct(*DATED)).alias("state"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("organization_id").orderBy("valid_from"))
+    stretches = own.unionByName(recorded).select(
+        "organization_id", "state", F.greatest("valid_from", begins).alias("first"), F.coalesce(F.date_sub(following, 1), ends).alias("last")
+    ).where("first <= last")
+    names = organization.select(F.col("id").alias("organization_id"), "name", "salesforce_id")
+    return stretches.join(names, "organization_id").select("organization_id", "name", "salesforce_id", "state.*", "first", "last")
+
+
+def billed_states(states: DataFrame) -> DataFrame:
+    """States of organizations with those of whoever is billed for them, in stretches in which neither changes.
+
+    ``states`` are those of :func:`organization_states`. Days on which the agency names no organization are left out.
+    """
+    entity = states.select(
+        F.col("organization_id").alias("billing_entity_id"), F.col("name").alias("billing_entity_name"),
+        F.col("locked").alias("billing_entity_locked"), F.col("enabled").alias("billing_entity_enabled"),
+        F.col("salesforce_id").alias("billing_entity_salesforce_id"),
+        F.col("first").alias("entity_first"), F.col("last").alias("entity_last"),
+    )
+    own = states.withColumn("billing_entity_id", F.coalesce("agency_id", "organization_id")).drop("name", "salesforce_id", "agency_id")
+    both = own.join(entity, "billing_entity_id").where("first <= entity_last and entity_first <= last")
+    return both.withColumns({"first": F.greatest("first", "entity_first"), "last": F.least("last", "entity_last")}).drop("entity_first", "entity_last")
