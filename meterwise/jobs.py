@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.periods import Periods, as_date, date_lit, ts_lit
-from meterwise.operators import ad_spend, entitlements, existing, organizations, quality, resources, usage
+from meterwise.operators import ad_spend, entitlements, existing, forecast, organizations, quality, resources, usage
 from meterwise.plans import comparison, dated, exports, reports
 from meterwise.schemas import TABLES
 from meterwise.session import materialize, run_dir
@@ -413,6 +413,11 @@ def asin_cap_overage_monthly(spark: SparkSession, location: str, start=None, end
     return reports.asin_cap_overage_monthly(_load(spark, location, USAGE_TABLES), *_window("months", start, end))
 
 
+def asin_usage_forecast(spark: SparkSession, location: str, start=None, end=None, ahead: int = 3) -> DataFrame:
+    """Billable products expected per organization in the months after the range, beside its cap."""
+    return forecast.asin_usage_forecast(*_usage(spark, location), *_window("months", start, end), ahead)
+
+
 def asin_usage_month_over_month(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Monthly usage beside the previous calendar month's and the change."""
     return reports.asin_usage_month_over_month(_load(spark, location, USAGE_TABLES), *_window("months", start, end))
