@@ -29,8 +29,12 @@ FOLDER = "as_dated"
 
 
 def _on_day(rows: DataFrame, key: str, day: Column, states: DataFrame) -> DataFrame:
-    """Each row with the state that organization ``key`` had on ``day``; rows without one are dropped."""
-    known = states.withColumnRenamed("organization_id", "_id")
+    """Each row with the state that organization ``key`` had on ``day``; rows without one are dropped.
+
+    Rows that repeat from day to day take little room in their files, but a hundred times as much in
+    memory. The merge hint keeps Spark from broadcasting them on account of the files' size.
+    """
+    known = states.withColumnRenamed("organization_id", "_id").hint("merge")
     return rows.withColumn("_day", day).join(known, (F.col(key) == F.col("_id")) & F.col("_day").between(F.col("first"), F.col("last")))
 
 

@@ -195,8 +195,9 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     frame and folded by a single aggregate, and product usage comes as its changes. These and the
     organizations are dealt out by organization alone, and rows fan out to days where they lie. With
     :data:`~meterwise.session.BY_PART_OF_KEY` the last joins then need no further shuffle, so what is
-    moved grows with changes, not with organizations times days. All counts over the organization
-    resource export come from one scan of it.
+    moved grows with changes, not with organizations times days. The merge hint keeps Spark from
+    broadcasting a part that was small before it fanned out. All counts over the organization resource
+    export come from one scan of it.
     """
     first, last = as_date(start), as_date(end)
     t = tables
@@ -229,7 +230,7 @@ def org_resource_daily(tables: Tables, start, end) -> DataFrame:
     used = changes.select("organization_id", periods.each().alias("day"), F.col("asin_count").alias("asin_usage"))
     report = per_org.repartition("organization_id").withColumn("day", F.explode(days))
     for part in (folded.repartition("organization_id"), used):
-        report = report.join(part, ["organization_id", "day"], "left")
+        report = report.join(part.hint("merge"), ["organization_id", "day"], "left")
     return report.withColumn("day", F.col("day").cast("timestamp_ntz")).select(*ORG_RESOURCE_COLUMNS)
 
 

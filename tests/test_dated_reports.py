@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwise.operators.organizations import billed_states, organization_states
 from meterwise.plans import reports
-from meterwise.plans.dated import reports_backfill_dated
+from meterwise.plans.dated import reports_backfill_dated, usage_rows
 from meterwise.schemas import ORGANIZATION_HISTORY, TABLES
 from meterwise.sources import load_tables
 
@@ -64,6 +64,16 @@ def test_bills_follow_the_agency_of_the_day(spark, tmp_path):
     assert len(text.splitlines()) == 4 and "\n2,Bolt,0,2024-03-11," in text
 
 
+def test_rows_of_many_days_are_not_broadcast(spark, tmp_path):
+    # Each organization's row repeats daily, so the stored table looks small enough to broadcast.
+    tables = example_tables(spark)
+    reports.asin_usage_daily(tables, D(2024, 1, 1), D(2024, 3, 31)).write.parquet(str(tmp_path / "daily"))
+    states = organization_states(tables["organization"], _made_up_history(spark), D(2024, 1, 1), D(2024, 3, 31))
+    rows = usage_rows(spark.read.parquet(str(tmp_path / "daily")), states, F.to_date("date"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_without_history_nothing_changes(spark, data_root, tmp_path):
     tables = load_tables(spark, str(data_root / "odd"), TABLES)
     start, end = D(2024, 5, 30), D(2024, 6, 1)
