@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 STRETCHES = "array<struct<first: int, last: int>>"
 
+#: Periods that one number of :func:`bits` holds.
+WORD = 62
+
 
 def none() -> Column:
     """An empty list of stretches."""
@@ -83,6 +86,22 @@ def remaining(stretch: Column, cuts: Column) -> Column:
     return F.aggregate(F.sort_array(cuts), start, cut_off, lambda state: F.concat(state["kept"], piece(state["next"], stretch["last"])))
 
 
+def bits(found: Column, word: int) -> Column:
+    """Those of the ``word``-th :data:`WORD` periods that a list of stretches covers, as one bit each.
+
+    Lists of many rows then combine into one number per key (``bit_or``), without a row per period.
+    """
+    def add(covered: Column, stretch: Column) -> Column:
+        low = F.greatest(stretch["first"] - word * WORD, F.lit(0))
+        end = F.least(stretch["last"] - word * WORD + 1, F.lit(WORD))
+        one = F.lit(1).cast("bigint")
+        # A shift by a column is only offered as an SQL function.
+        run = F.call_function("shiftleft", one, end) - F.call_function("shiftleft", one, low)
+        return F.when(low < end, covered.bitwiseOR(run)).otherwise(covered)
+
+    return F.aggregate(found, F.lit(0).cast("bigint"), add)
+
+
 def running_counts(rows: DataFrame, keys: Sequence[str], item: str, name: str) -> DataFrame:
     """How many different items each key has over time: one row per stretch in which that stays the same.
 

@@ -300,20 +300,28 @@ def unbilled_products_by_month(segment_version: DataFrame, segment: DataFrame, o
     """
     periods = Periods.months(start, end)
     cuts = _of_tenants(UsageSets(segment_version, segment, periods).cuts().where(F.col("product_id").isNotNull()), organization)
-    stretch = F.array(F.struct("first", "last"))
-    reasons = ("deactivated", "paused", "baseline", "void")
-    billed = stretches.remaining(stretch[0], F.concat(*reasons))
-    # What is known of a row, each with the stretches in which it holds.
-    known = F.array(F.struct(F.lit("live").alias("what"), stretch.alias("when")), F.struct(F.lit("billed").alias("what"), billed.alias("when")), *[
-        F.struct(F.lit(name).alias("what"), stretches.common(stretch, F.col(name)).alias("when")) for name in reasons
-    ])
-    facts = cuts.select("organization_id", "product_id", F.inline(known)).select("organization_id", "product_id", "what", F.inline("when"))
-    facts = stretches.disjoint(facts, ["organization_id", "product_id", "what"])
-    months = facts.select("organization_id", "product_id", "what", periods.each().alias("month")).groupBy("month", "organization_id", "product_id").agg(
-        *[F.max(F.col("what") == name).alias(name) for name in ("billed", *reasons)]
-    )
-    return months.where(~F.col("billed")).select(
-        "month", "organization_id", "product_id", "deactivated", "paused", "baseline", F.col("void").alias("month_void")
+    reasons = {"deactivated": "deactivated", "paused": "paused", "baseline": "baseline", "void": "month_void"}
+    words = range(-(-periods.count // stretches.WORD) or 1)
+
+    def row_bits(word: int) -> list[Column]:
+        """Months in which a row is billed, and those in which each reason cuts it, combined over a product's rows."""
+        live = stretches.bits(F.array(F.struct("first", "last")), word)
+        cut = [live.bitwiseAND(stretches.bits(F.col(name), word)) for name in reasons]
+        billed = live.bitwiseAND(F.bitwise_not(reduce(Column.bitwiseOR, cut)))
+        return [F.bit_or(found).alias(f"{name}_{word}") for name, found in zip(("billed", *reasons), (billed, *cut))]
+
+    def unbilled(word: int) -> Column:
+        """The word's months with a reason and without a billed row."""
+        found = {name: F.col(f"{name}_{word}") for name in reasons}
+        left = reduce(Column.bitwiseOR, found.values()).bitwiseAND(F.bitwise_not(f"billed_{word}"))
+        months = F.filter(F.sequence(F.lit(0), F.lit(stretches.WORD - 1)), lambda n: F.getbit(left, n) == 1)
+        return F.transform(months, lambda n: F.struct(
+            periods.start(n + word * stretches.WORD).alias("month"), *[(F.getbit(found[name], n) == 1).alias(reasons[name]) for name in reasons]
+        ))
+
+    products = cuts.groupBy("organization_id", "product_id").agg(*[column for word in words for column in row_bits(word)])
+    return products.select("organization_id", "product_id", F.inline(F.concat(*map(unbilled, words)))).select(
+        "month", "organization_id", "product_id", *reasons.values()
     )
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from meterwise import jobs
 from meterwise.functions import stretches
 
 
@@ -65,3 +66,21 @@ def test_largest_earlier_value(spark):
 def test_literal_joins_neighbours(spark):
     found = spark.range(1).select(stretches.literal([(0, 1), (2, 2), (5, 5)]).alias("s")).first().s
     assert [tuple(x) for x in found] == [(0, 2), (5, 5)]
+
+
+def test_bits_of_periods_over_several_numbers(spark):
+    found = [(0, 2), (2, 3), (60, 63), (124, 130)]
+    row = spark.range(1).select(*[stretches.bits(stretches.literal(found), word).alias(f"w{word}") for word in range(3)]).first()
+    covered = {word * stretches.WORD + bit for word, bits in enumerate(row) for bit in range(64) if bits >> bit & 1}
+    assert covered == {n for first, last in found for n in range(first, last + 1)}
+
+
+def test_unbilled_products_of_many_years(spark, data_root):
+    location = str(data_root / "sf0.001")
+    long = jobs.unbilled_products_by_month(spark, location, "2018-01-01", "2024-12-31")
+    plan = long._jdf.queryExecution().executedPlan().toString()
+    # Products are listed by month last, so no aggregate holds a row per month.
+    assert 0 < plan.index("Generate") < plan.index("Aggregate")
+    short = jobs.unbilled_products_by_month(spark, location, "2024-01-01", "2024-12-31")
+    rows = sorted(map(tuple, short.collect()))
+    assert rows and rows == sorted(map(tuple, long.where("month >= DATE'2024-01-01'").collect()))
