@@ -102,8 +102,9 @@ def reports_backfill_dated(tables: Tables, organization_history: DataFrame, star
 
     everyone = {**tables, "organization": organization.withColumns({"enabled": F.lit(True), "locked": F.lit(0)})}
     own_bill = {**tables, "organization": organization.withColumn("agency_id", F.lit(None).cast("bigint"))}
-    daily = materialize(reports.asin_usage_daily(everyone, start, end), "asin_usage_base")
-    monthly = materialize(reports.asin_usage_monthly(everyone, start, end), "asin_usage_base")
+    counts = materialize(reports.monthly_counts(everyone, start, end), "asin_counts")
+    daily = materialize(reports.asin_usage_daily(everyone, start, end, counts), "asin_usage_base")
+    monthly = materialize(reports.asin_usage_monthly(everyone, start, end, counts), "asin_usage_base")
     with settings(spark, BY_PART_OF_KEY):
         resources = materialize(reports.org_resource_daily(own_bill, start, end), "org_resource_base")
     facts_usd = materialize(ad_spend.campaign_facts_usd(tables["campaign_fact"], tables["currency_conversion"], start, end, currency), "campaign_facts_usd")
@@ -116,13 +117,13 @@ def reports_backfill_dated(tables: Tables, organization_history: DataFrame, star
          exports.BILLING_DAILY_FILE.format, [F.asc("billing_entity_id")]),
         ("org_resource_daily", lambda s: resource_rows(resources, s), days, "day", exports.ORG_RESOURCE_FILE.format, reports.org_resource_order()),
     ]
-    listed, counts = [], []
+    listed, compared = [], []
     for report, rows, periods, column, file_name, order in runs:
         dated = materialize(rows(states), report)
         csv_period_export(dated, column, periods.starts(), f"{output.rstrip('/')}/{FOLDER}", file_name, order)
         listed += [(report, period) for period in periods.starts()]
-        counts.append(_compared(dated, rows(today), column).withColumn("report", F.lit(report)))
+        compared.append(_compared(dated, rows(today), column).withColumn("report", F.lit(report)))
     figures = ["rows_written", "rows_changed", "rows_dropped"]
-    return spark.createDataFrame(listed, "report string, period date").join(reduce(DataFrame.unionByName, counts), ["report", "period"], "left").select(
+    return spark.createDataFrame(listed, "report string, period date").join(reduce(DataFrame.unionByName, compared), ["report", "period"], "left").select(
         "report", "period", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in figures]
     )
