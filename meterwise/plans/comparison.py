@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from meterwise.functions.periods import Periods
 from meterwise.plans import exports, reports
+from meterwise.session import materialize
 from meterwise.sinks.csv_export import csv_ready
 
 
@@ -62,9 +63,11 @@ def compare_exports(tables: Mapping[str, DataFrame], folder: str, start, end) ->
     ("changed", "only_old" or "only_new"), ``old_value`` and ``new_value``.
     """
     days, months = Periods.days(start, end).starts(), Periods.months(start, end).starts()
+    # Both product usage reports show the same counts.
+    counts = materialize(reports.monthly_counts(tables, start, end), "asin_counts")
     compared = [
-        ("asin_usage_daily", reports.asin_usage_daily, days, exports.ASIN_DAILY_FILE.format, "date", "org_id"),
-        ("asin_usage_monthly", reports.asin_usage_monthly, months, exports.monthly_file, "date", "org_id"),
+        ("asin_usage_daily", partial(reports.asin_usage_daily, counts=counts), days, exports.ASIN_DAILY_FILE.format, "date", "org_id"),
+        ("asin_usage_monthly", partial(reports.asin_usage_monthly, counts=counts), months, exports.monthly_file, "date", "org_id"),
         ("billing_entity_ad_daily", reports.billing_entity_ad_daily, days, exports.BILLING_DAILY_FILE.format, "report_date_day", "billing_entity_id"),
         ("org_resource_daily", reports.org_resource_daily, days, exports.ORG_RESOURCE_FILE.format, "day", "organization_id"),
     ]

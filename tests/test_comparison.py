@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from meterwise.plans.comparison import differing_cells
+from fixtures import example_tables
+
+from meterwise.operators import usage
+from meterwise.plans import exports
+from meterwise.plans.comparison import compare_exports, differing_cells
 
 
 def test_values_compare_by_type(spark):
@@ -25,3 +29,14 @@ def test_values_compare_by_type(spark):
         (2, "amount", "changed", "0", None), (3, "flag", "changed", "yes?", "False"), (3, "name", "changed", "b", " b"),
         (4, "", "only_old", None, None), (5, "", "only_new", None, None),
     ]
+
+
+def test_both_usage_reports_share_one_count(spark, tmp_path, monkeypatch):
+    day = dt.date(2024, 3, 1)
+    for name in (exports.ASIN_DAILY_FILE.format, exports.monthly_file, exports.BILLING_DAILY_FILE.format, exports.ORG_RESOURCE_FILE.format):
+        (tmp_path / name(day)).parent.mkdir(exist_ok=True)
+        (tmp_path / name(day)).touch()
+    counted, count = [], usage.asin_count_by_month
+    monkeypatch.setattr(usage, "asin_count_by_month", lambda *args: counted.append(args) or count(*args))
+    compare_exports(example_tables(spark), str(tmp_path), day, day)
+    assert len(counted) == 1
